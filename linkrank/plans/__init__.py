@@ -1,0 +1,14 @@
+"""Jobs that read stored tables and answer one question each.
+
+Reference SQL for many jobs lives beside them in ``sql/<name>.sql``: a plain
+DuckDB statement over the same tables, used to test the Spark plans.
+"""
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).parent / "sql"
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL statement ``sql/<name>.sql``."""
+    return (_SQL_DIR / f"{name}.sql").read_text()

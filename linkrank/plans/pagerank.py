@@ -218,7 +218,17 @@ class _FolderStore:
     def _ranks_path(self, k: int) -> str:
         return f"{self.dir}/ranks/update={k}"
 
+    def _exists(self, path: str) -> bool:
+        # Ask the Hadoop file system of the path, so a fresh run does not have
+        # to fail a read to learn that nothing was written yet.
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(conf).exists(hpath)
+
     def completed(self):
+        if not self._exists(f"{self.dir}/trace"):
+            return None
         try:
             trace = self.spark.read.schema(
                 T.StructType(
