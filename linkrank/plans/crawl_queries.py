@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators import ranks as R
+from linkrank.operators.arrival import flag_late
 from linkrank.operators.repair import sample_repair_edges
+from linkrank.operators.walks import monte_carlo_ranks
 from linkrank.operators.sketches import approx_quantiles, approx_vertex_count, top_in_degree
 from linkrank.plans.graphs import crawl_graph, crawl_rows, crawl_skipped
 from linkrank.plans.pagerank import pagerank
@@ -245,3 +247,37 @@ def crawl_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_top_in_degree(spark: SparkSession, folder: str) -> DataFrame:
     return top_in_degree(crawl_rows(spark, folder), 20)
+
+
+LATE_DELAY_SECONDS = 3600
+MONTE_CARLO_WALKS = 16
+
+
+def crawl_monte_carlo_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl ranks estimated from 16 random surfer walks per page."""
+    return monte_carlo_ranks(crawl_graph(spark, folder), walks=MONTE_CARLO_WALKS)
+
+
+def late_link_report(links: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
+    """Per UTC hour of ``seen_at``: rows, late rows and the largest lateness.
+
+    A row is late when, in arrival order, its ``seen_at`` is more than
+    ``delay_seconds`` behind the latest ``seen_at`` seen before it: a stream
+    with that watermark would have dropped it from event-time state.
+    """
+    flagged = flag_late(links, "seen_at", delay_seconds)
+    return flagged.groupBy(F.window("seen_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("links"),
+        F.count_if("late").alias("late_links"),
+        F.max("lateness_seconds").alias("max_lateness_seconds"),
+    )
+
+
+def late_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag links later than a one-hour watermark; write them and report per hour."""
+    out_dir = new_run_dir(spark, "late-links")
+    links = read_table(spark, folder, "crawl_links")
+    flag_late(links, "seen_at", LATE_DELAY_SECONDS).where("late").write.mode("errorifexists").parquet(
+        f"{out_dir}/late_rows"
+    )
+    return late_link_report(links)
