@@ -93,6 +93,17 @@ class _Prepared:
     n_sources: int
     n_dead_ends: int
     n_edges: int
+    broadcast_ranks: bool
+    dictionary: DataFrame | None = None  # (id, vid) when string ids are encoded
+
+    def decode(self, ranks: DataFrame) -> DataFrame:
+        """Map the loop's long vertex ids back to the original ids."""
+        if self.dictionary is None:
+            return ranks
+        other = [c for c in ranks.columns if c != "id"]
+        return ranks.join(
+            self.dictionary.withColumnRenamed("id", "_orig"), F.col("id") == F.col("vid")
+        ).select(F.col("_orig").alias("id"), *other)
 
     def release(self) -> None:
         self.normal.unpersist()
@@ -118,14 +129,40 @@ def _check_params(damping, tolerance, iterations, max_iterations, dead_ends):
     return tolerance
 
 
+def _broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (-1 disables broadcasts)."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(raw[: -len(suffix)]) * units[suffix]
+    return int(raw)
+
+
+# Bytes per rank row sent to the edge join besides the id: a double share, a
+# flag and row overhead.
+_RANK_ROW_BYTES = 32
+
+
 def prepare_graph(
     edges: DataFrame,
     *,
     distinct: bool = False,
     num_partitions: int | None = None,
     skew_threshold: int | None = None,
+    keep=None,
 ) -> _Prepared:
-    """Weighted pairs, vertex degrees and the hot-source split (see module doc)."""
+    """Weighted pairs, vertex degrees and the join strategy (see module doc).
+
+    String ids are replaced by unique long ids for the loop, so the edge
+    table, the shuffles and the rank tables carry 8-byte keys instead of
+    URLs; ``keep`` materializes the vertex table (a checkpoint by default).
+
+    The rank table is broadcast to the edge join only when its measured size
+    (vertex count and total id bytes, counted here) fits the session's
+    broadcast threshold; otherwise ranks are shuffled to the edges, which are
+    hash-partitioned by source, and hot sources take the broadcast path.
+    """
     spark = edges.sparkSession
     work_root(spark)
     parts = _num_partitions(spark, num_partitions)
@@ -147,23 +184,49 @@ def prepare_graph(
         F.sum("w").cast("bigint").alias("out_degree"),
         F.sum("p").cast("bigint").alias("out_pairs"),
     )
-    vertex_stats = vertex_stats.checkpoint(eager=True)
+    encode = not isinstance(
+        edges.schema["src"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+    )
+    if encode:
+        vertex_stats = vertex_stats.withColumn("vid", F.monotonically_increasing_id())
+    keep = keep or (lambda df: df.checkpoint(eager=True))
+    vertex_stats = keep(vertex_stats)
     totals = vertex_stats.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("out_degree") > 0).alias("n_sources"),
         F.coalesce(F.sum("out_pairs"), F.lit(0)).alias("pairs"),
         F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edge_rows"),
+        F.coalesce(F.sum(F.octet_length(F.col("id").cast("string"))), F.lit(0)).alias("id_bytes"),
     ).first()
     n, n_sources, n_pairs = int(totals["n"]), int(totals["n_sources"]), int(totals["pairs"])
+    limit = _broadcast_limit(spark)
+    dictionary = None
+    if encode:
+        dictionary = vertex_stats.select("id", "vid")
+        # Broadcast the dictionary only when its measured size allows it.
+        small = 0 < limit and int(totals["id_bytes"]) + 16 * n <= limit
+        lookup = F.broadcast(dictionary) if small else dictionary
+        pairs = (
+            pairs.join(lookup.select(F.col("id").alias("src"), F.col("vid").alias("_s")), "src")
+            .join(lookup.select(F.col("id").alias("dst"), F.col("vid").alias("_d")), "dst")
+            .select(F.col("_s").alias("src"), F.col("_d").alias("dst"), "w")
+        )
+        vertex_stats = vertex_stats.select(
+            F.col("vid").alias("id"), "out_degree", "out_pairs"
+        )
+    rank_bytes = _RANK_ROW_BYTES * n
+    broadcast_ranks = skew_threshold is None and 0 <= rank_bytes <= limit and limit > 0
     threshold = max(
         skew_threshold if skew_threshold else math.ceil(n_pairs / parts),
         math.ceil(n_pairs / MAX_HOT_SOURCES),
         1,
     )
-    hot_ids = vertex_stats.where(F.col("out_pairs") > threshold).select(F.col("id").alias("_hot_id"))
-    n_hot = hot_ids.count() if n_pairs > threshold else 0
+    n_hot = 0
+    if not broadcast_ranks and n_pairs > threshold:
+        hot_ids = vertex_stats.where(F.col("out_pairs") > threshold).select(F.col("id").alias("_hot_id"))
+        n_hot = hot_ids.count()
     vertices = vertex_stats.select(
-        "id", "out_degree", (F.col("out_pairs") > threshold).alias("hot")
+        "id", "out_degree", ((F.col("out_pairs") > threshold) & F.lit(n_hot > 0)).alias("hot")
     )
     if n_hot:
         # hot_ids has at most MAX_HOT_SOURCES rows: the threshold guarantees it.
@@ -187,28 +250,33 @@ def prepare_graph(
         n_sources=n_sources,
         n_dead_ends=n - n_sources,
         n_edges=int(totals["edge_rows"]),
+        broadcast_ranks=broadcast_ranks,
+        dictionary=dictionary,
     )
 
 
+_STATE_COLUMNS = ["id", "out_degree", "hot", "rank", "_prev", "_c", "_retained"]
+
+
 class _CheckpointStore:
     """Keeps each update's rank table as a reliable checkpoint."""
 
-    def completed(self):
+    def keep_vertices(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True)
+
+    def completed(self, total_nodes: int, named: int):
         return None
 
     def save(self, df: DataFrame, k: int) -> DataFrame:
         return df.checkpoint(eager=True)
 
-    def record(self, row: dict) -> None:
-        pass
-
 
 class _FolderStore:
-    """Writes each update's ranks and trace row under ``state_dir``.
+    """Writes each update's rank table to ``ranks/update=<k>`` under ``state_dir``.
 
-    Rank tables go to ``ranks/update=<k>`` and trace rows to
-    ``trace/update=<k>``; a trace row is written only after its rank table is
-    committed, so the highest traced update is always complete.
+    Each table carries the previous rank and the update's constants, so the
+    trace of every completed update can be rebuilt from the tables alone; a
+    table counts only once its write committed (``_SUCCESS`` is present).
     """
 
     def __init__(self, spark, state_dir: str):
@@ -218,6 +286,13 @@ class _FolderStore:
     def _ranks_path(self, k: int) -> str:
         return f"{self.dir}/ranks/update={k}"
 
+    def keep_vertices(self, df: DataFrame) -> DataFrame:
+        """The vertex table of the first run, so a resumed run keeps its ids."""
+        path = f"{self.dir}/vertices"
+        if not self._exists(f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _exists(self, path: str) -> bool:
         # Ask the Hadoop file system of the path, so a fresh run does not have
         # to fail a read to learn that nothing was written yet.
@@ -226,38 +301,94 @@ class _FolderStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(conf).exists(hpath)
 
-    def completed(self):
-        if not self._exists(f"{self.dir}/trace"):
-            return None
-        try:
-            trace = self.spark.read.schema(
-                T.StructType(
-                    TRACE_SCHEMA.fields
-                    + [
-                        T.StructField("src_mass", T.DoubleType()),
-                        T.StructField("c", T.DoubleType()),
-                    ]
-                )
-            ).json(f"{self.dir}/trace")
-            rows = trace.orderBy("iteration").collect()
-        except AnalysisException:
+    def completed(self, total_nodes: int, named: int):
+        if not self._exists(f"{self.dir}/ranks"):
             return None
+        tables = self.spark.read.parquet(f"{self.dir}/ranks")
+        per_update = (
+            tables.groupBy("update")
+            .agg(
+                F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("l1_named"),
+                F.coalesce(F.sum(F.when(F.col("out_degree") > 0, F.col("rank"))), F.lit(0.0)).alias("src_mass"),
+                F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dead_mass"),
+                F.sum("rank").alias("total"),
+                F.first("_c").alias("c"),
+                F.first("_retained").alias("retained"),
+            )
+            .orderBy("update")
+            .collect()
+        )
+        rows, c_prev = [], 1.0 / total_nodes
+        for r in per_update:
+            k = int(r["update"])
+            if k != len(rows) + 1 or not self._exists(f"{self._ranks_path(k)}/_SUCCESS"):
+                break
+            rows.append(
+                {
+                    "iteration": k,
+                    "l1": float(r["l1_named"]) + (total_nodes - named) * abs(r["c"] - c_prev),
+                    "retained": float(r["retained"]),
+                    "dead_end_mass": float(r["dead_mass"]),
+                    "total": float(r["total"]),
+                    "src_mass": float(r["src_mass"]),
+                    "c": float(r["c"]),
+                }
+            )
+            c_prev = r["c"]
         if not rows:
             return None
-        last = rows[-1]["iteration"]
-        ranks = self.spark.read.parquet(self._ranks_path(last))
-        return rows, ranks
+        return rows, self.spark.read.parquet(self._ranks_path(rows[-1]["iteration"]))
 
     def save(self, df: DataFrame, k: int) -> DataFrame:
         path = self._ranks_path(k)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def record(self, row: dict) -> None:
-        k = row["iteration"]
-        self.spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(
-            f"{self.dir}/trace/update={k}"
-        )
+
+def _update(prep: _Prepared, ranks: DataFrame, beta: float, c: float) -> DataFrame:
+    """One synchronous update as a plan: ``(id, out_degree, hot, rank, _prev)``.
+
+    Contributions and one zero-valued row per vertex (carrying its previous
+    rank and degree) meet in a single aggregation by vertex, so vertices
+    without in-links keep their row and no join back to the rank table is
+    needed.
+    """
+    send = ranks.where(F.col("out_degree") > 0).select(
+        F.col("id").alias("_u"), (F.col("rank") / F.col("out_degree")).alias("_x"), "hot"
+    )
+    on_source = F.col("src") == F.col("_u")
+    if prep.broadcast_ranks:
+        # The rank table's measured size fits the broadcast threshold.
+        contrib = prep.normal.join(F.broadcast(send), on_source)
+    else:
+        contrib = prep.normal.join(send.hint("shuffle_hash"), on_source)
+        if prep.hot is not None:
+            # At most MAX_HOT_SOURCES rows, so this broadcast is size-bounded.
+            contrib = contrib.unionByName(prep.hot.join(F.broadcast(send.where("hot")), on_source))
+    flows = contrib.select(
+        F.col("dst").alias("_v"),
+        (F.col("w") * F.col("_x")).alias("_c"),
+        F.lit(None).cast("double").alias("_p"),
+        F.lit(None).cast("bigint").alias("_d"),
+        F.lit(None).cast("boolean").alias("_h"),
+    )
+    own = ranks.select(
+        F.col("id").alias("_v"),
+        F.lit(0.0).alias("_c"),
+        F.col("rank").alias("_p"),
+        F.col("out_degree").alias("_d"),
+        F.col("hot").alias("_h"),
+    )
+    summed = flows.unionByName(own).groupBy("_v").agg(
+        F.sum("_c").alias("_in"), F.max("_p").alias("_prev"), F.max("_d").alias("_d"), F.max("_h").alias("_h")
+    )
+    return summed.select(
+        F.col("_v").alias("id"),
+        F.col("_d").alias("out_degree"),
+        F.col("_h").alias("hot"),
+        (F.lit(beta) * F.col("_in") + F.lit(c)).alias("rank"),
+        "_prev",
+    )
 
 
 def pagerank(
@@ -287,8 +418,13 @@ def pagerank(
     """
     tolerance = _check_params(damping, tolerance, iterations, max_iterations, dead_ends)
     spark = edges.sparkSession
+    store = _FolderStore(spark, state_dir) if state_dir else _CheckpointStore()
     prep = prepare_graph(
-        edges, distinct=distinct, num_partitions=num_partitions, skew_threshold=skew_threshold
+        edges,
+        distinct=distinct,
+        num_partitions=num_partitions,
+        skew_threshold=skew_threshold,
+        keep=store.keep_vertices,
     )
     n = prep.n
     if num_nodes is not None and num_nodes < n:
@@ -296,12 +432,11 @@ def pagerank(
         raise ValueError(f"num_nodes={num_nodes} is below the {n} vertices of the graph")
     total_nodes = num_nodes if num_nodes is not None else n
     limit = iterations if iterations is not None else max_iterations
-    store = _FolderStore(spark, state_dir) if state_dir else _CheckpointStore()
     beta = float(damping)
 
     if n == 0:
         prep.release()
-        empty = prep.vertices.select("id", F.lit(0.0).alias("rank")).limit(0)
+        empty = prep.decode(prep.vertices.select("id", F.lit(0.0).alias("rank"))).limit(0)
         return PageRankResult(
             empty,
             spark.createDataFrame([], TRACE_SCHEMA),
@@ -309,14 +444,13 @@ def pagerank(
             True,
             0,
             0,
-            prep.vertices.select("id", F.lit(0.0).alias("rank"), "out_degree").limit(0),
+            prep.decode(prep.vertices.select("id", F.lit(0.0).alias("rank"), "out_degree")).limit(0),
         )
 
-    resumed = store.completed()
+    resumed = store.completed(total_nodes, n)
     trace_rows: list[dict] = []
     if resumed is not None:
-        rows, ranks = resumed
-        trace_rows = [r.asDict() for r in rows]
+        trace_rows, ranks = resumed
         last = trace_rows[-1]
         src_mass, c_prev = last["src_mass"], last["c"]
         ranks = ranks.select("id", "out_degree", "hot", "rank")
@@ -325,8 +459,13 @@ def pagerank(
             ranks = prep.vertices.withColumn("rank", F.lit(1.0 / total_nodes))
             src_mass = prep.n_sources / total_nodes
         else:
+            given = initial_ranks.select(F.col("id").alias("_sid"), F.col("rank").alias("_r"))
+            if prep.dictionary is not None:
+                given = given.join(
+                    prep.dictionary, F.col("_sid") == F.col("id")
+                ).select(F.col("vid").alias("_sid"), "_r")
             start = prep.vertices.join(
-                initial_ranks.select(F.col("id").alias("_sid"), F.col("rank").alias("_r")),
+                given,
                 F.col("id") == F.col("_sid"),
                 "left",
             ).select(
@@ -361,29 +500,8 @@ def pagerank(
             c = (1.0 - retained) / total_nodes
         else:
             c = (1.0 - beta) / total_nodes
-        send = ranks.where(F.col("out_degree") > 0).select(
-            F.col("id").alias("_u"),
-            (F.col("rank") / F.col("out_degree")).alias("_x"),
-            "hot",
-        )
-        contrib = prep.normal.join(
-            send.hint("shuffle_hash"), F.col("src") == F.col("_u")
-        ).select("dst", (F.col("w") * F.col("_x")).alias("_c"))
-        if prep.hot is not None:
-            # At most MAX_HOT_SOURCES rows, so the broadcast is size-bounded.
-            hot_send = F.broadcast(send.where("hot"))
-            contrib = contrib.unionByName(
-                prep.hot.join(hot_send, F.col("src") == F.col("_u")).select(
-                    "dst", (F.col("w") * F.col("_x")).alias("_c")
-                )
-            )
-        inflow = contrib.groupBy(F.col("dst").alias("_v")).agg(F.sum("_c").alias("_in"))
-        updated = ranks.join(inflow.hint("shuffle_hash"), F.col("id") == F.col("_v"), "left").select(
-            "id",
-            "out_degree",
-            "hot",
-            (F.lit(beta) * F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(c)).alias("rank"),
-            F.col("rank").alias("_prev"),
+        updated = _update(prep, ranks, beta, c).withColumns(
+            {"_c": F.lit(c), "_retained": F.lit(retained)}
         )
         obs = Observation(f"update_{k}")
         updated = updated.observe(
@@ -397,19 +515,17 @@ def pagerank(
             ),
             F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
         )
-        saved = store.save(updated.select("id", "out_degree", "hot", "rank", "_prev"), k)
+        saved = store.save(updated.select(*_STATE_COLUMNS), k)
         m = obs.get
-        l1 = float(m["l1"]) + (total_nodes - n) * abs(c - c_prev)
         row = {
             "iteration": k,
-            "l1": l1,
+            "l1": float(m["l1"]) + (total_nodes - n) * abs(c - c_prev),
             "retained": retained,
             "dead_end_mass": float(m["dead_mass"]),
             "total": float(m["total"]),
             "src_mass": float(m["src_mass"]),
             "c": c,
         }
-        store.record(row)
         trace_rows.append(row)
         src_mass, c_prev = row["src_mass"], c
         ranks = saved.select("id", "out_degree", "hot", "rank")
@@ -424,11 +540,11 @@ def pagerank(
         TRACE_SCHEMA,
     )
     return PageRankResult(
-        ranks=ranks.select("id", "rank"),
+        ranks=prep.decode(ranks.select("id", "rank")),
         trace=trace,
         iterations=len(trace_rows),
         converged=converged,
         num_vertices=n,
         num_dead_ends=prep.n_dead_ends,
-        vertex_table=ranks.select("id", "rank", "out_degree"),
+        vertex_table=prep.decode(ranks.select("id", "rank", "out_degree")),
     )
