@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.session import num_partitions as _num_partitions
-from linkrank.session import work_root
+from linkrank.session import new_run_dir, work_root
 
 DEFAULT_TOLERANCE = 1e-6
 # Upper bound on sources handled by the broadcast path; the hot threshold is
@@ -93,7 +93,6 @@ class _Prepared:
     n_sources: int
     n_dead_ends: int
     n_edges: int
-    broadcast_ranks: bool
     dictionary: DataFrame | None = None  # (id, vid) when string ids are encoded
 
     def decode(self, ranks: DataFrame) -> DataFrame:
@@ -139,11 +138,6 @@ def _broadcast_limit(spark) -> int:
     return int(raw)
 
 
-# Bytes per rank row sent to the edge join besides the id: a double share, a
-# flag and row overhead.
-_RANK_ROW_BYTES = 32
-
-
 def prepare_graph(
     edges: DataFrame,
     *,
@@ -151,17 +145,21 @@ def prepare_graph(
     num_partitions: int | None = None,
     skew_threshold: int | None = None,
     keep=None,
+    keep_edges=None,
 ) -> _Prepared:
     """Weighted pairs, vertex degrees and the join strategy (see module doc).
 
     String ids are replaced by unique long ids for the loop, so the edge
     table, the shuffles and the rank tables carry 8-byte keys instead of
-    URLs; ``keep`` materializes the vertex table (a checkpoint by default).
-
-    The rank table is broadcast to the edge join only when its measured size
-    (vertex count and total id bytes, counted here) fits the session's
-    broadcast threshold; otherwise ranks are shuffled to the edges, which are
-    hash-partitioned by source, and hot sources take the broadcast path.
+    URLs; ``keep`` materializes the vertex table (a checkpoint by default)
+    and ``keep_edges`` the weighted pairs (written to a new work folder by
+    default).  Reading the pairs back from files keeps the persisted edge
+    table's plan small, so building each update's plan stays cheap, and a
+    lost executor re-reads files instead of recomputing the preparation.
+
+    Ranks are always shuffled to the edges, which stay hash-partitioned by
+    source: moving one row per vertex once is cheaper than broadcasting the
+    rank table to every executor.  Hot sources take a bounded broadcast path.
     """
     spark = edges.sparkSession
     work_root(spark)
@@ -214,15 +212,21 @@ def prepare_graph(
         vertex_stats = vertex_stats.select(
             F.col("vid").alias("id"), "out_degree", "out_pairs"
         )
-    rank_bytes = _RANK_ROW_BYTES * n
-    broadcast_ranks = skew_threshold is None and 0 <= rank_bytes <= limit and limit > 0
+    if keep_edges is None:
+        folder = new_run_dir(spark, "pagerank-edges")
+
+        def keep_edges(df):
+            df.write.mode("errorifexists").parquet(folder)
+            return spark.read.parquet(folder)
+
+    pairs = keep_edges(pairs)
     threshold = max(
         skew_threshold if skew_threshold else math.ceil(n_pairs / parts),
         math.ceil(n_pairs / MAX_HOT_SOURCES),
         1,
     )
     n_hot = 0
-    if not broadcast_ranks and n_pairs > threshold:
+    if n_pairs > threshold:
         hot_ids = vertex_stats.where(F.col("out_pairs") > threshold).select(F.col("id").alias("_hot_id"))
         n_hot = hot_ids.count()
     vertices = vertex_stats.select(
@@ -250,7 +254,6 @@ def prepare_graph(
         n_sources=n_sources,
         n_dead_ends=n - n_sources,
         n_edges=int(totals["edge_rows"]),
-        broadcast_ranks=broadcast_ranks,
         dictionary=dictionary,
     )
 
@@ -261,6 +264,8 @@ _STATE_COLUMNS = ["id", "out_degree", "hot", "rank", "_prev", "_c", "_retained"]
 class _CheckpointStore:
     """Keeps each update's rank table as a reliable checkpoint."""
 
+    keep_edges = None
+
     def keep_vertices(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
 
@@ -286,13 +291,20 @@ class _FolderStore:
     def _ranks_path(self, k: int) -> str:
         return f"{self.dir}/ranks/update={k}"
 
-    def keep_vertices(self, df: DataFrame) -> DataFrame:
-        """The vertex table of the first run, so a resumed run keeps its ids."""
-        path = f"{self.dir}/vertices"
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.dir}/{name}"
         if not self._exists(f"{path}/_SUCCESS"):
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep_vertices(self, df: DataFrame) -> DataFrame:
+        """The vertex table of the first run, so a resumed run keeps its ids."""
+        return self._kept(df, "vertices")
+
+    def keep_edges(self, df: DataFrame) -> DataFrame:
+        """The weighted pairs of the first run, in the ids of its vertex table."""
+        return self._kept(df, "edges")
+
     def _exists(self, path: str) -> bool:
         # Ask the Hadoop file system of the path, so a fresh run does not have
         # to fail a read to learn that nothing was written yet.
@@ -345,50 +357,51 @@ class _FolderStore:
         return self.spark.read.parquet(path)
 
 
-def _update(prep: _Prepared, ranks: DataFrame, beta: float, c: float) -> DataFrame:
-    """One synchronous update as a plan: ``(id, out_degree, hot, rank, _prev)``.
+# One synchronous update.  Contributions along edges and one zero-valued row
+# per vertex (carrying its previous rank and degree) meet in a single
+# aggregation by vertex, so vertices without in-links keep their row and no
+# join back to the rank table is needed.  The edges are already partitioned by
+# source, so only the rank rows move to the join, and each task builds a hash
+# table from its share of them.  Written as one statement so each update costs
+# a single parse and analysis on the driver.
+UPDATE_SQL = """
+SELECT _v AS id, max(_d) AS out_degree, max(_h) AS hot,
+       :beta * sum(_c) + :c AS rank, max(_p) AS _prev
+FROM (
+  SELECT /*+ SHUFFLE_HASH(s) */ e.dst AS _v, e.w * s._x AS _c,
+         CAST(NULL AS DOUBLE) AS _p, CAST(NULL AS BIGINT) AS _d, CAST(NULL AS BOOLEAN) AS _h
+  FROM {edges} e
+  JOIN (SELECT id AS _u, rank / out_degree AS _x FROM {ranks} WHERE out_degree > 0) s
+    ON e.src = s._u
+  {hot_part}
+  UNION ALL
+  SELECT id AS _v, 0.0D AS _c, rank AS _p, out_degree AS _d, hot AS _h FROM {ranks}
+)
+GROUP BY _v
+"""
 
-    Contributions and one zero-valued row per vertex (carrying its previous
-    rank and degree) meet in a single aggregation by vertex, so vertices
-    without in-links keep their row and no join back to the rank table is
-    needed.
-    """
-    send = ranks.where(F.col("out_degree") > 0).select(
-        F.col("id").alias("_u"), (F.col("rank") / F.col("out_degree")).alias("_x"), "hot"
-    )
-    on_source = F.col("src") == F.col("_u")
-    if prep.broadcast_ranks:
-        # The rank table's measured size fits the broadcast threshold.
-        contrib = prep.normal.join(F.broadcast(send), on_source)
-    else:
-        contrib = prep.normal.join(send.hint("shuffle_hash"), on_source)
-        if prep.hot is not None:
-            # At most MAX_HOT_SOURCES rows, so this broadcast is size-bounded.
-            contrib = contrib.unionByName(prep.hot.join(F.broadcast(send.where("hot")), on_source))
-    flows = contrib.select(
-        F.col("dst").alias("_v"),
-        (F.col("w") * F.col("_x")).alias("_c"),
-        F.lit(None).cast("double").alias("_p"),
-        F.lit(None).cast("bigint").alias("_d"),
-        F.lit(None).cast("boolean").alias("_h"),
-    )
-    own = ranks.select(
-        F.col("id").alias("_v"),
-        F.lit(0.0).alias("_c"),
-        F.col("rank").alias("_p"),
-        F.col("out_degree").alias("_d"),
-        F.col("hot").alias("_h"),
-    )
-    summed = flows.unionByName(own).groupBy("_v").agg(
-        F.sum("_c").alias("_in"), F.max("_p").alias("_prev"), F.max("_d").alias("_d"), F.max("_h").alias("_h")
-    )
-    return summed.select(
-        F.col("_v").alias("id"),
-        F.col("_d").alias("out_degree"),
-        F.col("_h").alias("hot"),
-        (F.lit(beta) * F.col("_in") + F.lit(c)).alias("rank"),
-        "_prev",
-    )
+# Edges of hot sources meet a broadcast of the hot sources' ranks: at most
+# MAX_HOT_SOURCES rows, so the broadcast is size-bounded.
+HOT_PART_SQL = """
+  UNION ALL
+  SELECT /*+ BROADCAST(h) */ e.dst AS _v, e.w * h._x AS _c,
+         CAST(NULL AS DOUBLE) AS _p, CAST(NULL AS BIGINT) AS _d, CAST(NULL AS BOOLEAN) AS _h
+  FROM {hot_edges} e
+  JOIN (SELECT id AS _u, rank / out_degree AS _x FROM {ranks} WHERE hot AND out_degree > 0) h
+    ON e.src = h._u
+"""
+
+
+def _update(prep: _Prepared, ranks: DataFrame, beta: float, c: float) -> DataFrame:
+    """One synchronous update as a plan: ``(id, out_degree, hot, rank, _prev)``."""
+    spark = ranks.sparkSession
+    frames = {"edges": prep.normal, "ranks": ranks}
+    hot_part = ""
+    if prep.hot is not None:
+        hot_part = HOT_PART_SQL
+        frames["hot_edges"] = prep.hot
+    sql = UPDATE_SQL.replace("{hot_part}", hot_part)
+    return spark.sql(sql, args={"beta": float(beta), "c": float(c)}, **frames)
 
 
 def pagerank(
@@ -425,6 +438,7 @@ def pagerank(
         num_partitions=num_partitions,
         skew_threshold=skew_threshold,
         keep=store.keep_vertices,
+        keep_edges=store.keep_edges,
     )
     n = prep.n
     if num_nodes is not None and num_nodes < n:
