@@ -12,9 +12,11 @@ and ``β`` the damping factor, one synchronous update is::
 
 Physical design, chosen for very large graphs:
 
-* Edge rows are aggregated to weighted pairs ``(src, dst, w)`` once,
-  hash-partitioned by ``src`` and persisted, so no update reshuffles the edges;
-  only the rank table (one row per vertex) and the partial inflow sums move.
+* Edge rows are aggregated to weighted pairs ``(src, dst, w)`` once, written
+  to the work folder, hash-partitioned by ``src`` and persisted, so no update
+  reshuffles the edges; only the rank table (one row per vertex) and the
+  partial inflow sums move.  String ids are replaced by long ids first, so
+  those shuffles carry 8-byte keys, and mapped back at the end.
 * A source whose pair count exceeds one partition's average share would make
   one straggler task.  Such *hot* sources (at most ``MAX_HOT_SOURCES`` by
   construction, so the bound is proven, not hoped for) have their edges spread
@@ -23,8 +25,8 @@ Physical design, chosen for very large graphs:
   many in-links does not overload one task either.
 * ``S`` is known before an update starts: it is β times the rank held by
   sources, observed while the previous rank table was written.  Each update is
-  therefore exactly one Spark job, and its δ and masses come back through an
-  ``Observation`` on that job.
+  therefore a single action, and its δ and masses come back through an
+  ``Observation`` on it.
 * Every update's rank table is checkpointed to the session's checkpoint folder
   (or written to ``state_dir``), which cuts the lineage and survives the loss
   of executors; with ``state_dir`` a stopped run resumes from the last
@@ -37,7 +39,6 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,10 +80,6 @@ class PageRankResult:
     num_dead_ends: int
     vertex_table: DataFrame
 
-    def ranks_with_degrees(self) -> DataFrame:
-        """``(id, rank, out_degree)`` where out_degree counts edge rows."""
-        return self.vertex_table
-
 
 @dataclass
 class _Prepared:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.indexing import _LOCAL_BITS, _materialize
+from linkrank.operators.indexing import _materialize
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
