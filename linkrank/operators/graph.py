@@ -113,34 +113,43 @@ def graph_profile(edges: DataFrame) -> DataFrame:
 
     num_vertices, num_edge_rows, num_distinct_edges, num_dead_ends,
     num_no_inlinks, num_self_loops (distinct), max_out_degree and
-    max_in_degree (over distinct edges).
+    max_in_degree (over distinct edges).  Edge counts are carried on the
+    source vertex, so a single aggregate per vertex feeds one global row.
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("rows"))
-    deg = endpoint_rows(pairs).groupBy("id").agg(
+    ends = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("src").alias("id"),
+                    F.lit(True).alias("is_src"),
+                    F.col("rows").alias("rows"),
+                    (F.col("src") == F.col("dst")).alias("loop"),
+                ),
+                F.struct(
+                    F.col("dst").alias("id"),
+                    F.lit(False).alias("is_src"),
+                    F.lit(0).cast("bigint").alias("rows"),
+                    F.lit(False).alias("loop"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    per_vertex = ends.groupBy("id").agg(
         F.count_if(F.col("is_src")).alias("out_degree"),
         F.count_if(~F.col("is_src")).alias("in_degree"),
+        F.sum("rows").alias("rows_out"),
+        F.count_if(F.col("loop")).alias("loops"),
     )
-    vertex_stats = deg.agg(
+    return per_vertex.agg(
         F.count(F.lit(1)).alias("num_vertices"),
+        F.coalesce(F.sum("rows_out"), F.lit(0)).cast("bigint").alias("num_edge_rows"),
+        F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("num_distinct_edges"),
         F.count_if(F.col("out_degree") == 0).alias("num_dead_ends"),
         F.count_if(F.col("in_degree") == 0).alias("num_no_inlinks"),
-        F.coalesce(F.max("out_degree"), F.lit(0)).alias("max_out_degree"),
-        F.coalesce(F.max("in_degree"), F.lit(0)).alias("max_in_degree"),
-    )
-    edge_stats = pairs.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("num_edge_rows"),
-        F.count(F.lit(1)).alias("num_distinct_edges"),
-        F.count_if(F.col("src") == F.col("dst")).alias("num_self_loops"),
-    )
-    return vertex_stats.crossJoin(edge_stats).select(
-        "num_vertices",
-        "num_edge_rows",
-        "num_distinct_edges",
-        "num_dead_ends",
-        "num_no_inlinks",
-        "num_self_loops",
-        F.col("max_out_degree").cast("bigint").alias("max_out_degree"),
-        F.col("max_in_degree").cast("bigint").alias("max_in_degree"),
+        F.coalesce(F.sum("loops"), F.lit(0)).cast("bigint").alias("num_self_loops"),
+        F.coalesce(F.max("out_degree"), F.lit(0)).cast("bigint").alias("max_out_degree"),
+        F.coalesce(F.max("in_degree"), F.lit(0)).cast("bigint").alias("max_in_degree"),
     )
 
 

@@ -70,15 +70,29 @@ def write_edges(edges: DataFrame, path: str, mode: str = "errorifexists") -> Dat
     return rejected
 
 
-def rank_lines(ranks: DataFrame, digits: int = 9) -> DataFrame:
-    """``(id, rank, line)`` with ``line = '<id> has rank: <r>.'``, fixed point."""
-    return ranks.select(
-        "id",
-        "rank",
-        F.format_string(f"%s has rank: %.{digits}f.", F.col("id"), F.col("rank")).alias("line"),
-    )
+# Line formats for rank output: '<id> has rank: <r>.' (the default), a
+# comma-separated '<id>, <r>' and 'Rank of <id> = <r>.'; the last two were
+# written with 20 decimals.
+RANK_LINE_STYLES = {
+    "has_rank": ("%s has rank: %.{d}f.", 9),
+    "csv": ("%s, %.{d}f", 20),
+    "rank_of": ("Rank of %s = %.{d}f.", 20),
+}
+
+
+def rank_lines(ranks: DataFrame, digits: int | None = None, style: str = "has_rank") -> DataFrame:
+    """``(id, rank, line)`` with one formatted text line per vertex, fixed point.
+
+    ``style`` picks the line format from ``RANK_LINE_STYLES``; ``digits``
+    overrides that style's number of decimals.
+    """
+    if style not in RANK_LINE_STYLES:
+        raise ValueError(f"style must be one of {sorted(RANK_LINE_STYLES)}")
+    template, default_digits = RANK_LINE_STYLES[style]
+    fmt = template.replace("{d}", str(default_digits if digits is None else int(digits)))
+    return ranks.select("id", "rank", F.format_string(fmt, F.col("id"), F.col("rank")).alias("line"))
 
 
-def write_rank_lines(ranks: DataFrame, path: str, digits: int = 9) -> None:
-    """Write one ``<id> has rank: <r>.`` line per vertex to a new text folder."""
-    rank_lines(ranks, digits).select("line").write.mode("errorifexists").text(path)
+def write_rank_lines(ranks: DataFrame, path: str, digits: int | None = None, style: str = "has_rank") -> None:
+    """Write one formatted rank line per vertex to a new text folder."""
+    rank_lines(ranks, digits, style).select("line").write.mode("errorifexists").text(path)

@@ -200,3 +200,19 @@ def test_line_numbers_across_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r.value == f"{r.line_no} {r.line_no + 1}" for r in rows)
+
+
+def test_rank_line_styles(spark, scratch):
+    from linkrank.sources.text_files import rank_lines, write_rank_lines
+
+    ranks = spark.createDataFrame([("a", 0.125), ("b", 1 / 3)], "id string, rank double")
+    got = {r.id: r.line for r in rank_lines(ranks).collect()}
+    assert got == {"a": "a has rank: 0.125000000.", "b": "b has rank: 0.333333333."}
+    csv = {r.id: r.line for r in rank_lines(ranks, style="csv").collect()}
+    assert csv["a"] == "a, 0.12500000000000000000"
+    of = {r.id: r.line for r in rank_lines(ranks, style="rank_of", digits=3).collect()}
+    assert of["b"] == "Rank of b = 0.333."
+    write_rank_lines(ranks, f"{scratch}/lines")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect()) == sorted(got.values())
+    with pytest.raises(ValueError):
+        rank_lines(ranks, style="other")
