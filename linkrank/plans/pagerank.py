@@ -91,6 +91,7 @@ class _Prepared:
     n_dead_ends: int
     n_edges: int
     dictionary: DataFrame | None = None  # (id, vid) when string ids are encoded
+    scratch: str | None = None  # folder this run created for its edge copy
 
     def decode(self, ranks: DataFrame) -> DataFrame:
         """Map the loop's long vertex ids back to the original ids."""
@@ -105,6 +106,17 @@ class _Prepared:
         self.normal.unpersist()
         if self.hot is not None:
             self.hot.unpersist()
+        if self.scratch is not None:
+            # Only the folder this run created for its own copy of the edges.
+            _delete_path(self.normal.sparkSession, self.scratch)
+            self.scratch = None
+
+
+def _delete_path(spark, path: str) -> None:
+    """Remove ``path`` through its Hadoop file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def _check_params(damping, tolerance, iterations, max_iterations, dead_ends):
@@ -209,8 +221,9 @@ def prepare_graph(
         vertex_stats = vertex_stats.select(
             F.col("vid").alias("id"), "out_degree", "out_pairs"
         )
+    scratch = None
     if keep_edges is None:
-        folder = new_run_dir(spark, "pagerank-edges")
+        folder = scratch = new_run_dir(spark, "pagerank-edges")
 
         def keep_edges(df):
             df.write.mode("errorifexists").parquet(folder)
@@ -252,6 +265,7 @@ def prepare_graph(
         n_dead_ends=n - n_sources,
         n_edges=int(totals["edge_rows"]),
         dictionary=dictionary,
+        scratch=scratch,
     )
 
 
