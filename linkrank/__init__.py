@@ -6,6 +6,6 @@ until the L1 change falls below a tolerance.  Every operator is a function
 over DataFrames built from Spark's own joins, aggregates and expressions.
 """
 
-from linkrank.plans.pagerank import PageRankResult, pagerank
+from linkrank.plans.pagerank import PageRankResult, PreparedGraph, pagerank, prepare_graph
 
-__all__ = ["pagerank", "PageRankResult"]
+__all__ = ["pagerank", "prepare_graph", "PageRankResult", "PreparedGraph"]

@@ -17,7 +17,7 @@ from linkrank.operators.repair import sample_repair_edges
 from linkrank.operators.walks import monte_carlo_ranks
 from linkrank.operators.sketches import approx_quantiles, approx_vertex_count, top_in_degree
 from linkrank.plans.graphs import crawl_graph, crawl_rows, crawl_skipped
-from linkrank.plans.pagerank import pagerank
+from linkrank.plans.pagerank import pagerank, prepare_graph
 from linkrank.session import new_run_dir, read_table
 from linkrank.sources.text_files import rank_lines, write_edges
 
@@ -186,14 +186,16 @@ def crawl_top_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_damping_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Converged ranks for β in 0.5, 0.7, 0.85 and 0.95, with update counts."""
+    prep = prepare_graph(crawl_rows(spark, folder), distinct=True)
     parts = []
     for beta in (0.5, 0.7, 0.85, 0.95):
-        result = rank_crawl(spark, folder, damping=beta)
+        result = pagerank(prepared=prep, damping=beta)
         parts.append(
             result.ranks.select(
                 F.lit(beta).alias("damping"), "id", "rank", F.lit(result.iterations).cast("int").alias("updates")
             )
         )
+    prep.release()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -82,7 +82,14 @@ class PageRankResult:
 
 
 @dataclass
-class _Prepared:
+class PreparedGraph:
+    """A graph ready for ranking: persisted edges and the vertex table.
+
+    Made by :func:`prepare_graph`; several :func:`pagerank` runs with
+    different damping, stop rules or dead-end modes can share one, and its
+    owner calls :meth:`release` when done.
+    """
+
     vertices: DataFrame  # id, out_degree, hot
     normal: DataFrame  # src, dst, w  (hash-partitioned by src, persisted)
     hot: DataFrame | None  # src, dst, w  (spread by dst, persisted)
@@ -155,7 +162,7 @@ def prepare_graph(
     skew_threshold: int | None = None,
     keep=None,
     keep_edges=None,
-) -> _Prepared:
+) -> PreparedGraph:
     """Weighted pairs, vertex degrees and the join strategy (see module doc).
 
     String ids are replaced by unique long ids for the loop, so the edge
@@ -256,7 +263,7 @@ def prepare_graph(
         normal, hot = pairs, None
     normal = normal.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     normal.count()
-    return _Prepared(
+    return PreparedGraph(
         vertices=vertices,
         normal=normal,
         hot=hot,
@@ -403,7 +410,7 @@ HOT_PART_SQL = """
 """
 
 
-def _update(prep: _Prepared, ranks: DataFrame, beta: float, c: float) -> DataFrame:
+def _update(prep: PreparedGraph, ranks: DataFrame, beta: float, c: float) -> DataFrame:
     """One synchronous update as a plan: ``(id, out_degree, hot, rank, _prev)``."""
     spark = ranks.sparkSession
     frames = {"edges": prep.normal, "ranks": ranks}
@@ -416,7 +423,7 @@ def _update(prep: _Prepared, ranks: DataFrame, beta: float, c: float) -> DataFra
 
 
 def pagerank(
-    edges: DataFrame,
+    edges: DataFrame | None = None,
     *,
     damping: float = 0.85,
     tolerance: float | None = None,
@@ -429,6 +436,7 @@ def pagerank(
     state_dir: str | None = None,
     num_partitions: int | None = None,
     skew_threshold: int | None = None,
+    prepared: PreparedGraph | None = None,
 ) -> PageRankResult:
     """Rank every vertex of ``edges(src, dst)``.
 
@@ -439,11 +447,16 @@ def pagerank(
     ``initial_ranks(id, rank)`` may replace the uniform start: missing vertices
     get ``1/M`` and the vector is rescaled to sum to one.  With ``state_dir``
     every update is written there and a rerun resumes after the last one.
+    ``prepared`` (from :func:`prepare_graph`) replaces ``edges`` and
+    ``distinct`` so several runs share one preparation; its owner releases it.
     """
     tolerance = _check_params(damping, tolerance, iterations, max_iterations, dead_ends)
-    spark = edges.sparkSession
+    if prepared is not None and state_dir:
+        raise ValueError("a resumable run prepares its own graph; pass edges, not prepared")
+    spark = (prepared.vertices if prepared is not None else edges).sparkSession
     store = _FolderStore(spark, state_dir) if state_dir else _CheckpointStore()
-    prep = prepare_graph(
+    owned = prepared is None
+    prep = prepared or prepare_graph(
         edges,
         distinct=distinct,
         num_partitions=num_partitions,
@@ -451,16 +464,21 @@ def pagerank(
         keep=store.keep_vertices,
         keep_edges=store.keep_edges,
     )
+
+    def finish():
+        if owned:
+            prep.release()
+
     n = prep.n
     if num_nodes is not None and num_nodes < n:
-        prep.release()
+        finish()
         raise ValueError(f"num_nodes={num_nodes} is below the {n} vertices of the graph")
     total_nodes = num_nodes if num_nodes is not None else n
     limit = iterations if iterations is not None else max_iterations
     beta = float(damping)
 
     if n == 0:
-        prep.release()
+        finish()
         empty = prep.decode(prep.vertices.select("id", F.lit(0.0).alias("rank"))).limit(0)
         return PageRankResult(
             empty,
@@ -555,7 +573,7 @@ def pagerank(
         src_mass, c_prev = row["src_mass"], c
         ranks = saved.select("id", "out_degree", "hot", "rank")
 
-    prep.release()
+    finish()
     converged = True if iterations is not None else trace_rows[-1]["l1"] <= tolerance if trace_rows else True
     trace = spark.createDataFrame(
         [
