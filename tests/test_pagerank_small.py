@@ -140,3 +140,34 @@ def test_resume_from_state(spark, scratch):
     fresh = pagerank(edges)
     assert resumed.iterations == fresh.iterations
     approx(ranks_of(resumed), ranks_of(fresh), tol=1e-15)
+
+
+def test_hot_sources_on_crawl_table_match_sql(spark, data_dir):
+    """With a low threshold the crawl hub takes the broadcast path; ranks are unchanged."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from linkrank.plans import reference_sql
+    from linkrank.plans.graphs import crawl_rows
+    from tests.sql_compare import compare, duckdb_for
+
+    folder = os.path.join(data_dir, "sf0.001")
+    result = pagerank(crawl_rows(spark, folder), distinct=True, skew_threshold=20)
+    con = duckdb_for(folder)
+    sql = "SELECT id, rank FROM (" + reference_sql("crawl_pagerank") + ")"
+    problems = compare(result.ranks.select("id", "rank"), con, sql, rel=1e-8, abs_tol=1e-12)
+    assert not problems, problems[:5]
+    assert result.ranks.agg(F.sum("rank")).first()[0] == pytest.approx(1.0, abs=1e-9)
+
+
+def test_shared_preparation(spark):
+    from linkrank import prepare_graph
+
+    edges = edges_of(spark, MIXED, "long")
+    prep = prepare_graph(edges, distinct=True)
+    a = ranks_of(pagerank(prepared=prep, dead_ends="drop"))
+    b = ranks_of(pagerank(prepared=prep))
+    prep.release()
+    approx(a, [0.077758046147, 0.200724258658, 0.112371873286, 0.03, 0.086871873286], tol=6e-6)
+    approx(b, [0.153149608801, 0.395339687836, 0.221323828040, 0.059086981884, 0.171099893438], tol=6e-6)
