@@ -121,6 +121,8 @@ def sort_suffixes(prefixes: _Prefixes, order: np.ndarray, groups: np.ndarray) ->
 def repeated_starts(texts: list[bytes], keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each start of ``LENGTH`` bytes in the slices: its slice, its place there, and
     whether a slice with the same key and a smaller document has the same bytes."""
+    if not texts:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
     text = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     counts = lengths - LENGTH + 1
@@ -155,6 +157,20 @@ def repeated_starts(texts: list[bytes], keys: np.ndarray, docs: np.ndarray) -> t
     return slice_of, place, repeated
 
 
+def copies_of_slices(texts: list[bytes], keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which slices an earlier document has as a whole, and which need their suffixes sorted.
+
+    Slices come sorted by document within their key.  A passage that very many documents
+    share is sorted once, not once for each of them.
+    """
+    first: dict[bytes, int] = {}
+    owner = np.fromiter((first.setdefault(t, i) for i, t in enumerate(texts)), np.int64, len(texts))
+    copied = docs > docs[owner]
+    rest = np.flatnonzero(~copied)
+    _, group, size = np.unique(keys[rest], return_inverse=True, return_counts=True)
+    return copied, rest[size[group] > 1]
+
+
 def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     texts = [_bytes(t) for t in batch.column("text").to_pylist()]
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
@@ -228,17 +244,24 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         table = pa.Table.from_batches([batch.select(names)])
         table = table if kept is None else pa.concat_tables([kept, table])
         key, doc, first = (table[c].to_numpy() for c in names[:3])
-        slice_of, place, repeated = repeated_starts(table["slice"].to_pylist(), key, doc)
-        new = np.zeros(table.num_rows, bool)
+        texts = table["slice"].to_pylist()
+        copied, sorted_ = copies_of_slices(texts, key, doc)
+        slice_of, place, repeated = repeated_starts([texts[i] for i in sorted_], key[sorted_], doc[sorted_])
+        slice_of = sorted_[slice_of]
+        new = ~copied
+        new[sorted_] = False
         new[slice_of[~repeated]] = True
-        kept = table.filter(pa.array(new & (key == key[-1]))) if len(key) else None
+        kept = table.filter(pa.array(new & (key == key[-1])))
         slice_of, place = slice_of[repeated], place[repeated]
         begins = np.ones(len(place), bool)
         begins[1:] = (np.diff(slice_of) != 0) | (np.diff(place) != 1)
         a = np.flatnonzero(begins)
         b = np.append(a[1:], len(place))[: len(a)] - 1
-        of = slice_of[a]
-        columns = [doc[of], first[of] + place[a], first[of] + place[b] + LENGTH]
+        whole = np.flatnonzero(copied)
+        of = np.concatenate([slice_of[a], whole])
+        begin = np.concatenate([place[a], np.zeros(len(whole), np.int64)])
+        end = np.concatenate([place[b] + LENGTH, [len(texts[i]) for i in whole]]).astype(np.int64)
+        columns = [doc[of], first[of] + begin, first[of] + end]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
 
 
