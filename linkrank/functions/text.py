@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # The six white-space characters of edge files, as a regex character class body.
 WHITE = " \\t\\r\\n\\f\\x0B"
 TOKEN_PATTERN = f"[^{WHITE}]+"
-BLANK_PATTERN = f"^[{WHITE}]*$"
+# \\z, unlike $, does not also match before a final line separator.
+BLANK_PATTERN = f"^[{WHITE}]*\\z"
 COMMENT_PATTERN = f"^[{WHITE}]*#"
 # Optional sign followed by decimal digits.
 INTEGER_PATTERN = "^[+-]?[0-9]+$"

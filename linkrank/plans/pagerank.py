@@ -35,8 +35,10 @@ Physical design, chosen for very large graphs:
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
@@ -99,6 +101,9 @@ class PreparedGraph:
     n_edges: int
     dictionary: DataFrame | None = None  # (id, vid) when string ids are encoded
     scratch: str | None = None  # folder this run created for its edge copy
+    # Views of the persisted edges.  They live as long as the graph: Spark drops the
+    # cached data behind a view together with the view.
+    views: dict[str, str] = field(default_factory=dict)
 
     def decode(self, ranks: DataFrame) -> DataFrame:
         """Map the loop's long vertex ids back to the original ids."""
@@ -110,6 +115,8 @@ class PreparedGraph:
         ).select(F.col("_orig").alias("id"), *other)
 
     def release(self) -> None:
+        for view in self.views.values():
+            self.normal.sparkSession.catalog.dropTempView(view)
         self.normal.unpersist()
         if self.hot is not None:
             self.hot.unpersist()
@@ -144,16 +151,6 @@ def _check_params(damping, tolerance, iterations, max_iterations, dead_ends):
     return tolerance
 
 
-def _broadcast_limit(spark) -> int:
-    """The session's broadcast threshold in bytes (-1 disables broadcasts)."""
-    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(raw[: -len(suffix)]) * units[suffix]
-    return int(raw)
-
-
 def prepare_graph(
     edges: DataFrame,
     *,
@@ -210,19 +207,17 @@ def prepare_graph(
         F.count_if(F.col("out_degree") > 0).alias("n_sources"),
         F.coalesce(F.sum("out_pairs"), F.lit(0)).alias("pairs"),
         F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edge_rows"),
-        F.coalesce(F.sum(F.octet_length(F.col("id").cast("string"))), F.lit(0)).alias("id_bytes"),
+        F.count_if(F.col("id").isNull()).alias("nulls"),
     ).first()
+    if totals["nulls"]:
+        raise ValueError("edges must not have null endpoints")
     n, n_sources, n_pairs = int(totals["n"]), int(totals["n_sources"]), int(totals["pairs"])
-    limit = _broadcast_limit(spark)
     dictionary = None
     if encode:
         dictionary = vertex_stats.select("id", "vid")
-        # Broadcast the dictionary only when its measured size allows it.
-        small = 0 < limit and int(totals["id_bytes"]) + 16 * n <= limit
-        lookup = F.broadcast(dictionary) if small else dictionary
         pairs = (
-            pairs.join(lookup.select(F.col("id").alias("src"), F.col("vid").alias("_s")), "src")
-            .join(lookup.select(F.col("id").alias("dst"), F.col("vid").alias("_d")), "dst")
+            pairs.join(dictionary.select(F.col("id").alias("src"), F.col("vid").alias("_s")), "src")
+            .join(dictionary.select(F.col("id").alias("dst"), F.col("vid").alias("_d")), "dst")
             .select(F.col("_s").alias("src"), F.col("_d").alias("dst"), "w")
         )
         vertex_stats = vertex_stats.select(
@@ -263,6 +258,10 @@ def prepare_graph(
         normal, hot = pairs, None
     normal = normal.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     normal.count()
+    views = {"edges": normal} | ({"hot_edges": hot} if hot is not None else {})
+    names = {key: f"pagerank_{key}_{uuid.uuid4().hex}" for key in views}
+    for key, frame in views.items():
+        frame.createOrReplaceTempView(names[key])
     return PreparedGraph(
         vertices=vertices,
         normal=normal,
@@ -273,6 +272,7 @@ def prepare_graph(
         n_edges=int(totals["edge_rows"]),
         dictionary=dictionary,
         scratch=scratch,
+        views=names,
     )
 
 
@@ -287,7 +287,10 @@ class _CheckpointStore:
     def keep_vertices(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
 
-    def completed(self, total_nodes: int, named: int):
+    def check(self, edges: DataFrame, settings: dict) -> None:
+        pass
+
+    def completed(self, total_nodes: int, named: int, most: int):
         return None
 
     def save(self, df: DataFrame, k: int) -> DataFrame:
@@ -331,10 +334,26 @@ class _FolderStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(conf).exists(hpath)
 
-    def completed(self, total_nodes: int, named: int):
-        if not self._exists(f"{self.dir}/ranks"):
+    def check(self, edges: DataFrame, settings: dict) -> None:
+        """Refuse to go on with a run over other edges or with other settings."""
+        rows, content = edges.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))
+        ).first()
+        now = json.dumps(settings | {"edge_rows": rows, "edge_hash": str(content)}, sort_keys=True)
+        path = f"{self.dir}/settings"
+        if not self._exists(f"{path}/_SUCCESS"):
+            self.spark.createDataFrame([(now,)], "settings string").write.mode("overwrite").parquet(path)
+        elif (then := self.spark.read.parquet(path).first()[0]) != now:
+            raise ValueError(f"{self.dir} holds another run: {then}, not {now}")
+
+    def completed(self, total_nodes: int, named: int, most: int):
+        done = 0
+        while done < most and self._exists(f"{self._ranks_path(done + 1)}/_SUCCESS"):
+            done += 1
+        if not done:
             return None
-        tables = self.spark.read.parquet(f"{self.dir}/ranks")
+        paths = [self._ranks_path(k) for k in range(1, done + 1)]
+        tables = self.spark.read.option("basePath", f"{self.dir}/ranks").parquet(*paths)
         per_update = (
             tables.groupBy("update")
             .agg(
@@ -351,8 +370,6 @@ class _FolderStore:
         rows, c_prev = [], 1.0 / total_nodes
         for r in per_update:
             k = int(r["update"])
-            if k != len(rows) + 1 or not self._exists(f"{self._ranks_path(k)}/_SUCCESS"):
-                break
             rows.append(
                 {
                     "iteration": k,
@@ -365,9 +382,7 @@ class _FolderStore:
                 }
             )
             c_prev = r["c"]
-        if not rows:
-            return None
-        return rows, self.spark.read.parquet(self._ranks_path(rows[-1]["iteration"]))
+        return rows, self.spark.read.parquet(self._ranks_path(done))
 
     def save(self, df: DataFrame, k: int) -> DataFrame:
         path = self._ranks_path(k)
@@ -413,13 +428,10 @@ HOT_PART_SQL = """
 def _update(prep: PreparedGraph, ranks: DataFrame, beta: float, c: float) -> DataFrame:
     """One synchronous update as a plan: ``(id, out_degree, hot, rank, _prev)``."""
     spark = ranks.sparkSession
-    frames = {"edges": prep.normal, "ranks": ranks}
-    hot_part = ""
-    if prep.hot is not None:
-        hot_part = HOT_PART_SQL
-        frames["hot_edges"] = prep.hot
-    sql = UPDATE_SQL.replace("{hot_part}", hot_part)
-    return spark.sql(sql, args={"beta": float(beta), "c": float(c)}, **frames)
+    sql = UPDATE_SQL.replace("{hot_part}", HOT_PART_SQL if prep.hot is not None else "")
+    for key, view in prep.views.items():
+        sql = sql.replace(f"{{{key}}}", view)
+    return spark.sql(sql, args={"beta": float(beta), "c": float(c)}, ranks=ranks)
 
 
 def pagerank(
@@ -456,6 +468,9 @@ def pagerank(
     spark = (prepared.vertices if prepared is not None else edges).sparkSession
     store = _FolderStore(spark, state_dir) if state_dir else _CheckpointStore()
     owned = prepared is None
+    if owned:
+        settings = {"damping": float(damping), "dead_ends": dead_ends, "distinct": distinct, "num_nodes": num_nodes}
+        store.check(edges, settings)
     prep = prepared or prepare_graph(
         edges,
         distinct=distinct,
@@ -490,12 +505,14 @@ def pagerank(
             prep.decode(prep.vertices.select("id", F.lit(0.0).alias("rank"), "out_degree")).limit(0),
         )
 
-    resumed = store.completed(total_nodes, n)
+    resumed = store.completed(total_nodes, n, limit)
     trace_rows: list[dict] = []
     if resumed is not None:
         trace_rows, ranks = resumed
         last = trace_rows[-1]
         src_mass, c_prev = last["src_mass"], last["c"]
+        # Which sources are hot depends on this run's partitions, not on those of the stopped one.
+        ranks = ranks.select("id", "out_degree", "rank").join(prep.vertices.select("id", "hot"), "id")
         ranks = ranks.select("id", "out_degree", "hot", "rank")
     else:
         if initial_ranks is None:

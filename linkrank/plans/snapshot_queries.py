@@ -70,7 +70,7 @@ def publish_current_ranks(spark: SparkSession, folder: str, table_path: str) ->
     ranks = rank_crawl(spark, folder).ranks
     S.publish_snapshot(ranks, table_path, NEW_SNAPSHOT)
     return spark.read.parquet(table_path).where(F.col("snapshot_id") == NEW_SNAPSHOT).select(
-        "snapshot_id", "url", "rank", "computed_at"
+        F.col("snapshot_id").cast("bigint"), "url", "rank", "computed_at"
     )
 
 

@@ -1,8 +1,11 @@
 """Known answers on small graphs, worked with exact fractions and a dense solve."""
 
+import os
+
 import pytest
 
 from linkrank import pagerank
+from linkrank.plans.pagerank import prepare_graph
 from tests.conftest import edges_of
 
 CYCLE = [(2, 0), (0, 1), (1, 2)]
@@ -144,8 +147,6 @@ def test_resume_from_state(spark, scratch):
 
 def test_hot_sources_on_crawl_table_match_sql(spark, data_dir):
     """With a low threshold the crawl hub takes the broadcast path; ranks are unchanged."""
-    import os
-
     from pyspark.sql import functions as F
 
     from linkrank.plans import reference_sql
@@ -171,3 +172,45 @@ def test_shared_preparation(spark):
     prep.release()
     approx(a, [0.077758046147, 0.200724258658, 0.112371873286, 0.03, 0.086871873286], tol=6e-6)
     approx(b, [0.153149608801, 0.395339687836, 0.221323828040, 0.059086981884, 0.171099893438], tol=6e-6)
+
+
+STAR = [(1, k) for k in range(2, 40)] + [(k, 1) for k in range(2, 20)] + [(5, 6), (6, 7)]
+
+
+@pytest.mark.parametrize("partitions", [2, 16])
+def test_resumes_with_other_partitions(spark, scratch, partitions):
+    edges = edges_of(spark, STAR, "long")
+    pagerank(edges, iterations=3, state_dir=f"{scratch}/state", num_partitions=2)
+    resumed = pagerank(edges, iterations=6, state_dir=f"{scratch}/state", num_partitions=partitions)
+    fresh = pagerank(edges, iterations=6)
+    approx(ranks_of(resumed), ranks_of(fresh))
+    assert resumed.iterations == 6
+
+
+def test_resumes_after_a_stop_in_the_first_update(spark, scratch):
+    edges = edges_of(spark, STAR, "long")
+    os.makedirs(f"{scratch}/state/ranks/update=1/_temporary")
+    resumed = pagerank(edges, iterations=2, state_dir=f"{scratch}/state")
+    approx(ranks_of(resumed), ranks_of(pagerank(edges, iterations=2)))
+
+
+def test_refuses_the_state_of_another_run(spark, scratch):
+    edges = edges_of(spark, STAR, "long")
+    pagerank(edges, iterations=1, state_dir=f"{scratch}/state")
+    with pytest.raises(ValueError, match="another run"):
+        pagerank(edges, iterations=1, damping=0.5, state_dir=f"{scratch}/state")
+    with pytest.raises(ValueError, match="another run"):
+        pagerank(edges_of(spark, STAR[1:], "long"), iterations=1, state_dir=f"{scratch}/state")
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_rejects_null_endpoints(spark, kind):
+    with pytest.raises(ValueError, match="null endpoints"):
+        pagerank(edges_of(spark, [(1, 2), (2, None)] if kind == "long" else [("a", "b"), ("b", None)], kind))
+
+
+def test_edges_stay_cached_between_updates(spark):
+    graph = prepare_graph(edges_of(spark, STAR, "long"))
+    pagerank(prepared=graph, iterations=2)
+    assert graph.normal.storageLevel.useMemory
+    graph.release()
