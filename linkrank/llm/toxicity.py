@@ -28,6 +28,8 @@ MOST_FEATURES = 500
 FOLDS = 3
 _STEMS = (4, 5)
 _STEPS = 100
+# Standard errors by which a feature's share must differ, so that chance finds don't count.
+_LEAST_EVIDENCE = 4.0
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~"
 
 
@@ -83,9 +85,9 @@ def fit_link(features: np.ndarray, bounds: np.ndarray, earlier: np.ndarray, targ
     n = np.array([max(1, (target == 0).sum()), max(1, (target == 1).sum())])
     held = np.array([np.bincount(features[target[row] == k], minlength=BUCKETS) for k in (0, 1)])
     share = (held.sum(0) + 1) / (n.sum() + 2)
-    telling = np.abs(held[1] / n[1] - held[0] / n[0]) / np.sqrt(share * (1 - share))
+    telling = np.abs(held[1] / n[1] - held[0] / n[0]) / np.sqrt(share * (1 - share) * (1 / n).sum())
     telling[held.sum(0) < 3] = 0
-    kept = telling >= max(np.partition(telling, -MOST_FEATURES)[-MOST_FEATURES], 1e-9)
+    kept = telling >= max(np.partition(telling, -MOST_FEATURES)[-MOST_FEATURES], _LEAST_EVIDENCE)
     used, chosen = kept[features], np.flatnonzero(kept)
     features, row = np.searchsorted(chosen, features[used]), row[used]
     bounds = np.searchsorted(row, np.arange(len(target) + 1))
