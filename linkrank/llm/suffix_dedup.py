@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.tokens import text_slices
-from linkrank.session import new_run_dir, num_partitions, work_root
+from linkrank.session import num_partitions
 
 LENGTH = 50
 _SHORT = 16  # bytes of the strings whose smallest hash is the key; a power of two
@@ -225,8 +226,8 @@ def _cut_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, bounds = _joined(batch)
         key, first, last = slices_by_key(text, bounds[1:])
         row = np.searchsorted(bounds, first, side="right") - 1
-        wanted = batch.column("keys")
-        of = np.repeat(np.arange(len(wanted)), [len(k) for k in wanted])
+        wanted = batch.column("keys")  # null for documents that share nothing
+        of = np.repeat(np.arange(len(wanted)), pc.fill_null(pc.list_value_length(wanted), 0).to_numpy(zero_copy_only=False))
         known = np.unique(of << 32 | wanted.flatten().to_numpy().view(np.uint32).astype(np.int64))
         kept = np.isin(row << 32 | (key >> np.uint64(32)).astype(np.int64), known)
         key, first, last, row = key[kept], first[kept], last[kept], row[kept]
@@ -293,16 +294,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Rows without ``doc_id`` stay whole and remove nothing elsewhere; ``doc_id`` must be unique
     otherwise.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    work_root(spark)
-    parts = num_partitions(spark)
+    parts = num_partitions(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shared = _shared_keys(rows.where("doc_id is not null"), parts)
-    slices = rows.join(shared, "doc_id").mapInArrow(_cut_slices, "key long, doc_id long, first long, slice binary")
+    # Both joins keep all documents, so Spark shuffles the texts once for the two.
+    slices = rows.join(shared, "doc_id", "left").mapInArrow(_cut_slices, "key long, doc_id long, first long, slice binary")
     sorted_slices = slices.repartition(parts, "key").sortWithinPartitions("key", "doc_id")
-    path = new_run_dir(spark, "repeated-passages")
-    sorted_slices.mapInArrow(_find_repeats, "doc_id long, start long, end long").write.parquet(path)
-    found = spark.read.parquet(path).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = sorted_slices.mapInArrow(_find_repeats, "doc_id long, start long, end long")
+    found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     return rows.join(found, "doc_id", "left").mapInArrow(
         _cut_documents, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )
