@@ -34,6 +34,15 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _packed(docs: np.ndarray) -> bytes:
+    """Document ids as steps from one to the next, byte by byte, which Spark compresses well."""
+    return np.diff(docs, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0])
+
+
 def slices_by_key(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Key, first and last start of every run of strings that share a key.
 
@@ -194,8 +203,9 @@ def _shared_keys(rows: DataFrame, parts: int) -> DataFrame:
             bounds = np.searchsorted(part[order], np.arange(parts + 1))
             # Half a key is enough to sort out nearly all that stand alone.
             short, doc = (key[order] >> np.uint64(32)).astype(np.uint32), doc[order]
-            cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), cut(short), cut(doc)], ["part", "keys", "docs"])
+            cut = lambda x, pack: pa.array([pack(x[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            columns = [pa.array(np.arange(parts, dtype=np.int32)), cut(short, np.ndarray.tobytes), cut(doc, _packed)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "keys", "docs"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list[tuple[bytes, bytes]]] = {}
@@ -204,7 +214,7 @@ def _shared_keys(rows: DataFrame, parts: int) -> DataFrame:
                 found.setdefault(part, []).append((keys, docs))
         for pieces in found.values():
             keys = np.frombuffer(b"".join(k for k, _ in pieces), np.uint32)
-            docs = np.frombuffer(b"".join(d for _, d in pieces), np.int64)
+            docs = np.concatenate([_unpacked(d) for _, d in pieces])
             if not len(keys):
                 continue
             order = np.lexsort((docs, keys))
@@ -238,7 +248,10 @@ def _cut_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans to remove, from slices that come sorted by key and document."""
+    """Spans to remove, from slices that come sorted by key and document.
+
+    A span is one number: its start times 2^32, plus its length.
+    """
     names = ["key", "doc_id", "first", "slice"]
     kept = None  # slices of the last key that brought new strings
     for batch in text_slices(batches, "slice", _MOST_SORTED):
@@ -262,8 +275,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         of = np.concatenate([slice_of[a], whole])
         begin = np.concatenate([place[a], np.zeros(len(whole), np.int64)])
         end = np.concatenate([place[b] + LENGTH, [len(texts[i]) for i in whole]]).astype(np.int64)
-        columns = [doc[of], first[of] + begin, first[of] + end]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
+        columns = [doc[of], first[of] + begin << 32 | end - begin]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "span"])
 
 
 def _cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +285,8 @@ def _cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         spans, kept = [], []
         for text, found in zip(texts, batch.column("found").to_pylist()):
             merged: list[list[int]] = []
-            for start, end in sorted((s["start"], s["end"]) for s in found or ()):
+            for span in sorted(found or ()):
+                start, end = span >> 32, (span >> 32) + (span & 0xFFFFFFFF)
                 if merged and start <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], end)
                 else:
@@ -300,8 +314,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # Both joins keep all documents, so Spark shuffles the texts once for the two.
     slices = rows.join(shared, "doc_id", "left").mapInArrow(_cut_slices, "key long, doc_id long, first long, slice binary")
     sorted_slices = slices.repartition(parts, "key").sortWithinPartitions("key", "doc_id")
-    spans = sorted_slices.mapInArrow(_find_repeats, "doc_id long, start long, end long")
-    found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = sorted_slices.mapInArrow(_find_repeats, "doc_id long, span long")
+    found = spans.groupBy("doc_id").agg(F.collect_list("span").alias("found"))
     return rows.join(found, "doc_id", "left").mapInArrow(
         _cut_documents, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )
