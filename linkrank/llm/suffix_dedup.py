@@ -310,7 +310,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     parts = num_partitions(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shared = _shared_keys(rows.where("doc_id is not null"), parts)
+    # Keys are much smaller than texts, and fewer partitions give each document fewer partial lists.
+    shared = _shared_keys(rows.where("doc_id is not null"), -(-parts // 4))
     # Both joins keep all documents, so Spark shuffles the texts once for the two.
     slices = rows.join(shared, "doc_id", "left").mapInArrow(_cut_slices, "key long, doc_id long, first long, slice binary")
     sorted_slices = slices.repartition(parts, "key").sortWithinPartitions("key", "doc_id")
