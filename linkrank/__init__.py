@@ -7,5 +7,6 @@ over DataFrames built from Spark's own joins, aggregates and expressions.
 """
 
 from linkrank.plans.pagerank import PageRankResult, PreparedGraph, pagerank, prepare_graph
+from linkrank.sources.text_files import read_edges
 
-__all__ = ["pagerank", "prepare_graph", "PageRankResult", "PreparedGraph"]
+__all__ = ["pagerank", "prepare_graph", "read_edges", "PageRankResult", "PreparedGraph"]

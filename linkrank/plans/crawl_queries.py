@@ -18,7 +18,7 @@ from linkrank.operators.walks import monte_carlo_ranks
 from linkrank.operators.sketches import approx_quantiles, approx_vertex_count, top_in_degree
 from linkrank.plans.graphs import crawl_graph, crawl_rows, crawl_skipped
 from linkrank.plans.pagerank import pagerank, prepare_graph
-from linkrank.session import new_run_dir, read_table
+from linkrank.session import new_run_dir, read_table, stored
 from linkrank.sources.text_files import rank_lines, write_edges
 
 REPAIR_SEED = 42
@@ -84,30 +84,33 @@ def crawl_edges_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_crawl_edges(spark, folder, new_run_dir(spark, "crawl-edges"))
 
 
-def export_edge_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def export_edge_lines(
+    spark: SparkSession, folder: str, out_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Write distinct crawl edges as ``src<TAB>dst`` lines; return the lines.
 
     Edges with a tab, CR or LF in an id are reported under ``rejected``.
-    Writing again with ``mode='append'`` adds part files to the same folder.
+    Writing again with ``mode='append'`` adds part files to the same folder, and all of its
+    lines are returned.
     """
     out_dir = out_dir or new_run_dir(spark, "edge-lines")
     edges = crawl_graph(spark, folder)
-    rejected = write_edges(edges, f"{out_dir}/lines")
-    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    rejected = write_edges(edges, f"{out_dir}/lines", mode)
+    rejected.write.mode(mode).parquet(f"{out_dir}/rejected")
     return spark.read.text(f"{out_dir}/lines").select(F.col("value").alias("line"))
 
 
 def crawl_uniform_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return R.uniform_ranks(crawl_graph(spark, folder))
+    return R.uniform_ranks(stored(crawl_graph(spark, folder)))
 
 
 def crawl_contributions(spark: SparkSession, folder: str) -> DataFrame:
-    edges = crawl_graph(spark, folder)
+    edges = stored(crawl_graph(spark, folder))
     return R.contributions(edges, R.uniform_ranks(edges))
 
 
 def crawl_inflow(spark: SparkSession, folder: str) -> DataFrame:
-    edges = crawl_graph(spark, folder)
+    edges = stored(crawl_graph(spark, folder))
     return R.inflow(edges, R.uniform_ranks(edges))
 
 
@@ -147,6 +150,8 @@ def _fixed_rank_lines(spark: SparkSession, folder: str, dead_ends: str) -> DataF
     out_dir = new_run_dir(spark, f"crawl-rank-{dead_ends}")
     skipped = crawl_skipped(spark, folder)
     skipped.write.mode("errorifexists").parquet(f"{out_dir}/skipped")
+    count = spark.read.schema(skipped.schema).parquet(f"{out_dir}/skipped").agg(F.count(F.lit(1)).alias("skipped_rows"))
+    count.write.mode("errorifexists").parquet(f"{out_dir}/summary")
     result = rank_crawl(spark, folder, iterations=10, dead_ends=dead_ends)
     lines = rank_lines(result.ranks)
     lines.write.mode("errorifexists").parquet(f"{out_dir}/ranks")

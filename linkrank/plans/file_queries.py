@@ -20,7 +20,7 @@ from linkrank.plans.graphs import (
     title_graph,
 )
 from linkrank.plans.pagerank import pagerank
-from linkrank.session import new_run_dir
+from linkrank.session import new_run_dir, stored
 from linkrank.sources.edge_lines import classify_whitespace_lines, line_profile, malformed_lines
 from linkrank.sources.text_files import write_edges
 
@@ -163,13 +163,12 @@ def int_rank_trace(spark: SparkSession, folder: str) -> DataFrame:
 
 def int_teleport_update(spark: SparkSession, folder: str) -> DataFrame:
     """One lossy update from uniform ranks, composed from the step operators."""
-    edges = int_graph(spark, folder)
-    start = R.uniform_ranks(edges)
-    return R.teleport(R.inflow(edges, start), 0.85)
+    edges = stored(int_graph(spark, folder))
+    return R.teleport(stored(R.inflow(edges, R.uniform_ranks(edges))), 0.85)
 
 
 def int_rank_leakage(spark: SparkSession, folder: str) -> DataFrame:
-    edges = int_graph(spark, folder)
+    edges = stored(int_graph(spark, folder))
     return R.rank_leakage(R.inflow(edges, R.uniform_ranks(edges)), 0.85)
 
 
@@ -218,8 +217,8 @@ def title_repair_then_drop(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_redistribute_update(spark: SparkSession, folder: str) -> DataFrame:
     """One redistributing update from uniform ranks, from the step operators."""
-    edges = title_graph(spark, folder)
-    return R.redistribute(R.inflow(edges, R.uniform_ranks(edges)), 0.85)
+    edges = stored(title_graph(spark, folder))
+    return R.redistribute(stored(R.inflow(edges, R.uniform_ranks(edges))), 0.85)
 
 
 def title_pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,6 +227,6 @@ def title_pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_pagerank_declared_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks with a declared vertex count twice the real one."""
-    edges = title_graph(spark, folder)
+    edges = stored(title_graph(spark, folder))
     n = R.vertex_count(edges)
     return pagerank(edges, num_nodes=2 * n).ranks

@@ -27,9 +27,9 @@ Physical design, chosen for very large graphs:
   sources, observed while the previous rank table was written.  Each update is
   therefore a single action, and its δ and masses come back through an
   ``Observation`` on it.
-* Every update's rank table is checkpointed to the session's checkpoint folder
-  (or written to ``state_dir``), which cuts the lineage and survives the loss
-  of executors; with ``state_dir`` a stopped run resumes from the last
+* Every update's rank table is written under the session's checkpoint folder
+  (or to ``state_dir``), which cuts the lineage and survives the loss of
+  executors; only the last two are kept there.  With ``state_dir`` a stopped run resumes from the last
   completed update and gives the same result.
 """
 
@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkrank.session import num_partitions as _num_partitions
-from linkrank.session import new_run_dir, work_root
+from linkrank.session import delete_path, new_run_dir, stored, work_root
 
 DEFAULT_TOLERANCE = 1e-6
 # Upper bound on sources handled by the broadcast path; the hot threshold is
@@ -122,17 +122,10 @@ class PreparedGraph:
             self.hot.unpersist()
         if self.scratch is not None:
             # Only the folder this run created for its own copy of the edges.
-            _delete_path(self.normal.sparkSession, self.scratch)
+            delete_path(self.normal.sparkSession, self.scratch)
             self.scratch = None
 
 
-def _delete_path(spark, path: str) -> None:
-    """Remove ``path`` through its Hadoop file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _check_params(damping, tolerance, iterations, max_iterations, dead_ends):
     if damping is None or not (0.0 <= damping <= 1.0):
         raise ValueError("damping must be between 0 and 1")
@@ -279,13 +272,16 @@ def prepare_graph(
 _STATE_COLUMNS = ["id", "out_degree", "hot", "rank", "_prev", "_c", "_retained"]
 
 
-class _CheckpointStore:
-    """Keeps each update's rank table as a reliable checkpoint."""
+class _RunStore:
+    """Keeps the rank tables of the last two updates in a folder of this run."""
 
     keep_edges = None
 
+    def __init__(self, spark):
+        self.spark, self.dir, self.kept = spark, new_run_dir(spark, "pagerank-ranks"), []
+
     def keep_vertices(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        return stored(df)
 
     def check(self, edges: DataFrame, settings: dict) -> None:
         pass
@@ -294,7 +290,16 @@ class _CheckpointStore:
         return None
 
     def save(self, df: DataFrame, k: int) -> DataFrame:
-        return df.checkpoint(eager=True)
+        self.kept.append(f"{self.dir}/update={k}")
+        df.write.parquet(self.kept[-1])
+        if len(self.kept) > 2:
+            delete_path(self.spark, self.kept.pop(0))
+        return self.spark.read.schema(df.schema).parquet(self.kept[-1])
+
+    def discard(self) -> None:
+        """Remove what a failed run leaves."""
+        for path in self.kept:
+            delete_path(self.spark, path)
 
 
 class _FolderStore:
@@ -389,6 +394,9 @@ class _FolderStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def discard(self) -> None:
+        """A failed run keeps its updates, to go on from them."""
+
 
 # One synchronous update.  Contributions along edges and one zero-valued row
 # per vertex (carrying its previous rank and degree) meet in a single
@@ -466,7 +474,7 @@ def pagerank(
     if prepared is not None and state_dir:
         raise ValueError("a resumable run prepares its own graph; pass edges, not prepared")
     spark = (prepared.vertices if prepared is not None else edges).sparkSession
-    store = _FolderStore(spark, state_dir) if state_dir else _CheckpointStore()
+    store = _FolderStore(spark, state_dir) if state_dir else _RunStore(spark)
     owned = prepared is None
     if owned:
         settings = {"damping": float(damping), "dead_ends": dead_ends, "distinct": distinct, "num_nodes": num_nodes}
@@ -479,21 +487,38 @@ def pagerank(
         keep=store.keep_vertices,
         keep_edges=store.keep_edges,
     )
-
-    def finish():
+    try:
+        return _iterate(
+            prep, store, damping, tolerance, iterations, max_iterations, dead_ends, num_nodes, initial_ranks
+        )
+    except BaseException:
+        store.discard()
+        raise
+    finally:
         if owned:
             prep.release()
 
-    n = prep.n
+
+def _iterate(
+    prep: PreparedGraph,
+    store: _RunStore | _FolderStore,
+    damping: float,
+    tolerance: float | None,
+    iterations: int | None,
+    max_iterations: int,
+    dead_ends: str,
+    num_nodes: int | None,
+    initial_ranks: DataFrame | None,
+) -> PageRankResult:
+    """Update the ranks until the stop rule holds."""
+    spark, n = prep.vertices.sparkSession, prep.n
     if num_nodes is not None and num_nodes < n:
-        finish()
         raise ValueError(f"num_nodes={num_nodes} is below the {n} vertices of the graph")
     total_nodes = num_nodes if num_nodes is not None else n
     limit = iterations if iterations is not None else max_iterations
     beta = float(damping)
 
     if n == 0:
-        finish()
         empty = prep.decode(prep.vertices.select("id", F.lit(0.0).alias("rank"))).limit(0)
         return PageRankResult(
             empty,
@@ -590,7 +615,6 @@ def pagerank(
         src_mass, c_prev = row["src_mass"], c
         ranks = saved.select("id", "out_degree", "hot", "rank")
 
-    finish()
     converged = True if iterations is not None else trace_rows[-1]["l1"] <= tolerance if trace_rows else True
     trace = spark.createDataFrame(
         [

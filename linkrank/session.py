@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,6 +36,22 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, with its rows in the checkpoint folder.
+
+    For tables that a job reads several times, or whose row numbers must not change when a
+    task is run again.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` through its Hadoop file system; only for what the same run wrote."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<name>.parquet`` in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")

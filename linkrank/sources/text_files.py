@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.indexing import _materialize
+from linkrank.session import stored
+from linkrank.sources.edge_lines import classify_tab_lines, classify_whitespace_lines
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
@@ -25,7 +26,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
         )
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    raw = _materialize(raw)
+    raw = stored(raw)
     per_split = raw.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first")
     )
@@ -47,6 +48,37 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_edges(
+    spark: SparkSession,
+    path: str,
+    id_type: str = "string",
+    sep: str | None = None,
+    on_malformed: str = "fail",
+) -> DataFrame:
+    """Edges ``(src, dst)`` of the text files under ``path``, repeats kept.
+
+    Ids are separated by white space, or with ``sep='\\t'`` by tabs only, so that they may hold
+    spaces.  ``id_type='long'`` reads them as 64-bit integers.  Blank and comment lines are
+    skipped.  A malformed line stops the job that reads the edges, unless
+    ``on_malformed='drop'`` leaves such lines out.
+    """
+    if sep not in (None, "\t"):
+        raise ValueError("sep must be None (white space) or a tab")
+    if on_malformed not in ("fail", "drop"):
+        raise ValueError("on_malformed must be 'fail' or 'drop'")
+    if sep and id_type != "string":
+        raise ValueError("ids of tab-separated files are strings")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "value"
+    )
+    classified = classify_tab_lines(lines) if sep else classify_whitespace_lines(lines, id_type)
+    is_edge = F.col("kind") == "edge"
+    if on_malformed == "fail":
+        message = F.concat(F.lit("malformed edge line in "), "file_name", F.lit(": "), "value")
+        is_edge = F.when(F.col("kind") == "malformed", F.raise_error(message).cast("boolean")).otherwise(is_edge)
+    return classified.where(is_edge).select("src", "dst")
+
+
 def edge_lines(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split edges into writable ``src<TAB>dst`` lines and unwritable edges.
 
