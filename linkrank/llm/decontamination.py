@@ -1,9 +1,9 @@
 """Find benchmark items that training documents contain, also in edited form.
 
-Runs of a few words that an item shares with a document are seeds; of each item's runs,
-the half that is rarest in the corpus counts.  Around every seed, Smith-Waterman alignment
-scores how much of the item the document repeats in order, with words changed, left out
-or put in between.
+Every run of a few words that an item shares with a document is a seed, however frequent it
+is elsewhere.  Around the seeds, Smith-Waterman alignment scores how much of the item the
+document repeats in order, with words changed, left out or put in between.  Only passages
+with too few of the item's words to reach the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tokens import text_slices
+from linkrank.llm.tokens import gather_runs, text_slices
 from linkrank.session import new_run_dir
 
 RUN = 4
 LEAST_SCORE = 0.5
 # Items that are searched for in one pass over the documents; this bounds what tasks receive.
 ITEMS_AT_ONCE = 20_000
+# Seeds that a task looks at together; common phrases can give many for each document.
+_SEEDS_AT_ONCE = 1_000_000
 _MATCH, _MISS, _GAP = 2, -1, -1
 _END = b"\xff"  # no byte of UTF-8
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -68,18 +70,13 @@ class _Index:
         words = [(t or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split() for _, t in items]
         self.vocabulary = {w: k for k, w in enumerate(sorted({w for x in words for w in x}), 1)}
         self.items = [np.array([self.vocabulary[w] for w in x], np.int64) for x in words]
+        self.lengths = np.array([len(x) for x in self.items], np.int64)
+        self.words = np.concatenate([*self.items, np.empty(0, np.int64)])
         places = [(int(key), k, int(at)) for k, x in enumerate(self.items) for at, key in zip(*_runs(x))]
         places.sort()
         self.keys = np.array([p[0] for p in places], np.uint64)
         self.item, self.at = (np.array([p[c] for p in places], np.int64) for c in (1, 2))
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Leave out the runs of each item that are more frequent than its median run."""
-        often = np.array([counts.get(int(k.view(np.int64)), 0) for k in self.keys])
-        median = {k: np.median(often[self.item == k]) for k in np.unique(self.item)}
-        rare = often <= np.array([median[k] for k in self.item]) if len(often) else np.empty(0, bool)
-        self.keys, self.item, self.at = self.keys[rare], self.item[rare], self.at[rare]
-
     def hits(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts of the runs that items share, and the first and last place of each in the index."""
         starts, keys = _runs(ids)
@@ -87,53 +84,60 @@ class _Index:
         shared = last > first
         return starts[shared], first[shared], last[shared]
 
-    def search(self, ids: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """``(document's place, item, word position, score)`` of the best passage for each pair."""
-        ends = np.flatnonzero(ids == -1)
-        starts, first, last = self.hits(ids)
+    def may_reach(self, words: np.ndarray, items: np.ndarray, least_score: float) -> np.ndarray:
+        """Whether enough of each item's words are among ``words``, in any order."""
+        present = np.zeros(len(self.vocabulary) + 1, np.int64)
+        present[words] = 1
+        lengths = self.lengths[items]
+        found = present[gather_runs(self.words, (np.cumsum(self.lengths) - self.lengths)[items], lengths)]
+        return np.add.reduceat(found, np.cumsum(lengths) - lengths) >= least_score * lengths
+
+    def passages(self, ids: np.ndarray, ends: np.ndarray, hits: list[np.ndarray], least_score: float) -> Iterator[tuple[int, int, int, float]]:
+        """``(document's place, item's place, word position, score)`` of passages around seeds."""
+        starts, first, last = hits
         n = last - first
         entry = np.repeat(last - np.cumsum(n), n) + np.arange(n.sum())
         begin = np.repeat(starts, n) - self.at[entry]
         item, document = self.item[entry], np.repeat(np.searchsorted(ends, starts), n)
         order = np.lexsort((begin, item, document))
         begin, item, document = begin[order], item[order], document[order]
-        lengths = np.array([len(x) for x in self.items], np.int64)[item]
+        lengths = self.lengths[item]
         # Seeds that lie within an item's length of each other belong to one passage.
         new = np.ones(len(begin), bool)
         new[1:] = (np.diff(document) != 0) | (np.diff(item) != 0) | (np.diff(begin) > lengths[1:])
-        best: dict[tuple[int, int], tuple[float, int]] = {}
         bounds = np.append(np.flatnonzero(new), len(begin))
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            d, k, margin = int(document[a]), int(item[a]), int(lengths[a]) // 2
-            low = int(ends[d - 1]) + 1 if d else 0
-            passage = ids[max(low, begin[a] - margin) : min(ends[d], begin[b - 1] + lengths[a] + margin)]
-            score = alignment_score(self.items[k], passage)
-            if score > best.get((d, k), (0.0, 0))[0]:
-                best[d, k] = score, max(0, int(begin[a]) - low)
+        of = document[bounds[:-1]]
+        for d in np.unique(of):
+            low, high = int(ends[d - 1]) + 1 if d else 0, int(ends[d])
+            here = np.arange(*np.searchsorted(of, [d, d + 1]))
+            for g in here[self.may_reach(ids[low:high], item[bounds[here]], least_score)]:
+                a, b = bounds[g], bounds[g + 1]
+                k, length = int(item[a]), int(lengths[a])
+                # With more words put in than the item has, the score is under a half.
+                passage = ids[max(low, begin[a] - length) : min(high, begin[b - 1] + 2 * length)]
+                if np.isin(self.items[k], passage).sum() >= least_score * length:
+                    yield int(d), k, max(0, int(begin[(a + b - 1) // 2]) - low), alignment_score(self.items[k], passage)
+
+    def search(self, ids: np.ndarray, least_score: float) -> Iterator[tuple[int, int, int, float]]:
+        """``(document's place, item, word position, score)`` of the best passage for each pair."""
+        ends, hits = np.flatnonzero(ids == -1), self.hits(ids)
+        part = np.cumsum(hits[2] - hits[1]) // _SEEDS_AT_ONCE
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for some in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+            for d, k, at, score in self.passages(ids, ends, [x[some] for x in hits], least_score):
+                if score >= least_score and score > best.get((d, k), (0.0, 0))[0]:
+                    best[d, k] = score, at
         for (d, k), (score, at) in best.items():
             yield d, self.numbers[k], at, score
 
 
 def _search_block(rows: DataFrame, items: list[tuple[int, str]], least_score: float) -> DataFrame:
-    spark, index = rows.sparkSession, _Index(items)
-    sent = spark.sparkContext.broadcast(index)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            _, first, _ = sent.value.hits(_word_ids(batch.column("text").to_pylist(), sent.value.vocabulary))
-            places, n = np.unique(first, return_counts=True)
-            columns = [pa.array(sent.value.keys[places].view(np.int64)), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["run", "n"])
-
-    # At most one row for each run of the block's items.
-    counts = dict(rows.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n")).collect())
-    index.keep_rare(counts)
-    rare = spark.sparkContext.broadcast(index)
+    index = rows.sparkSession.sparkContext.broadcast(_Index(items))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids = _word_ids(batch.column("text").to_pylist(), rare.value.vocabulary)
-            found = [x for x in rare.value.search(ids) if x[3] >= least_score]
+            ids = _word_ids(batch.column("text").to_pylist(), index.value.vocabulary)
+            found = list(index.value.search(ids, least_score))
             place, item, at, score = zip(*found) if found else ([], [], [], [])
             longs = [pa.array(x, pa.int64()) for x in (item, at)]
             columns = [batch.column("doc_id").take(pa.array(place, pa.int64())), *longs, pa.array(score, pa.float64())]

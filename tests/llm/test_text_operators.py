@@ -200,6 +200,18 @@ def test_leaks_are_found_when_edited(spark, nothing):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_when_most_runs_are_gone(spark):
+    item = sentence(50, 25).split()
+    edited = ["changed" if k % 6 == 5 else w for k, w in enumerate(item)]
+    texts = [(1, " ".join(edited)), (2, " ".join(item)), (3, " ".join(item[:14])), (4, " ".join(item[:9]))]
+    # The edited copy's runs are frequent elsewhere too.
+    texts += [(k, " ".join(item[:5])) for k in range(5, 9)]
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+    rows = {r.doc_id: r for r in found.collect()}
+    assert set(rows) == {1, 2, 3} and rows[1].score == pytest.approx(0.76) and rows[1].first_word == 0
+
+
 def test_license_places_and_notices(spark):
     notice = licenses.NOTICES[0].text
     texts = [(1, "Under the MIT License, or under the mit license."), (2, "CC-BY-NC; Apache License, Version 2.0"), (3, notice), (4, None), (5, "the license")]
