@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from linkrank.llm.tokens import text_slices
 from linkrank.session import new_run_dir, work_root
 
-LEAST_WORDS = 3  # shorter lines always stay
 LEAST_FUZZY_WORDS = 8  # shorter lines only go for exact repeats
 _WHOLE = -1  # place of a variant that leaves nothing out
 
@@ -67,7 +66,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, number, key, ends, sizes = [], [], [], [], [0]
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             for k, words in enumerate(_lines(text)):
-                if len(words) >= LEAST_WORDS:
+                if words:
                     doc.append(doc_id)
                     number.append(k)
                     key.append(xxhash.xxh64_intdigest(b" ".join(words)))
@@ -138,9 +137,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, lines``: sorted 0-based numbers of each document's lines that should go.
 
     ``docs`` has ``doc_id, text``.  A line goes if an equal line, or one within one edit,
-    stands earlier by ``doc_id`` and line number; spacing doesn't count.  Lines of under
-    ``LEAST_WORDS`` words stay, and those of under ``LEAST_FUZZY_WORDS`` go for equal lines
-    only.  Documents that lose nothing have no row.  Rows without ``doc_id`` take no part,
+    stands earlier by ``doc_id`` and line number; spacing doesn't count.  Lines without words
+    stay, and those of under ``LEAST_FUZZY_WORDS`` words go for equal lines only.  Documents that lose nothing have no row.  Rows without ``doc_id`` take no part,
     and rows with the same ``doc_id`` count as one document.
     """
     work_root(docs.sparkSession)

@@ -174,13 +174,19 @@ def test_simhash_groups(docs, nothing, monkeypatch):
 
 def test_repeated_lines(docs, nothing):
     rows = {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()}
-    # 4 copies 1, 5 has upper-case words (other words), both lines of 8 repeat one of 7.
-    assert rows == {4: [0], 8: [0, 1]}
+    # 4 copies 1, 5 has upper-case words (other words), all lines of 8 repeat one of 7.
+    assert rows == {4: [0], 8: [0, 1, 2]}
     cleaned = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert cleaned[8] == "short" and cleaned[4] == "" and cleaned[2] is None and cleaned[7] == TEXTS[7]
+    assert cleaned[8] == "" and cleaned[4] == "" and cleaned[2] is None and cleaned[7] == TEXTS[7]
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_go_for_exact_repeats(spark):
+    texts = [(1, "Menu\n\nLog in\nMenu"), (2, "Menu\n\nLog  in\nLog out"), (3, "Menu\nLog in")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: r.lines for r in line_dedup.repeated_lines(docs).collect()} == {1: [3], 2: [0, 2], 3: [0, 1]}
+
+
 @pytest.mark.parametrize("a, b, near", [("a b c", "a x c", True), ("a b c", "a c", True), ("a b", "b a", False), ("a", "a", True)])
 def test_one_edit(a, b, near):
     assert line_dedup.within_one_edit(a.split(), b.split()) == near == line_dedup.within_one_edit(b.split(), a.split())
