@@ -1,13 +1,18 @@
-"""Remove lines that repeat an earlier line, exactly or with one word changed.
+"""Remove lines that repeat an earlier line, exactly or with a few words changed.
 
-Lines are compared as word sequences.  Two lines are within one edit (a word changed, put
-in or left out) exactly when leaving out at most one word of each can make them equal.
-So every line gives the hashes of all its variants with one word left out, equal variants
-meet in a join, and the earliest line of each meeting stays.
+Lines are compared as word sequences; an edit changes a word, puts one in or leaves one out.
+Lines of up to ``LONG`` words may differ by one edit, longer ones by one in 20 words.
 
-Most lines have no near copy and would send their variants for nothing.  One edit cannot
-touch both the beginning and the end of a line, so only lines that share a beginning or
-an end with another one take part.
+Two lines are within one edit exactly when leaving out at most one word of each can make
+them equal.  So every short line gives the hashes of all its variants with one word left
+out, equal variants meet in a join, and the earliest line of each meeting stays.  Most lines
+have no near copy and would send their variants for nothing.  One edit cannot touch both the
+beginning and the end of a line, so only lines that share a beginning or an end with another
+one take part.
+
+Long lines within their bound share a run of 13 words at least.  Of every such run, the
+part with the least hash is a mark, so these lines meet at a mark.  Each line is compared
+with the earliest one at each of its marks, and if that is no near copy, with all earlier ones.
 """
 
 from __future__ import annotations
@@ -24,6 +29,9 @@ from linkrank.llm.tokens import text_slices
 from linkrank.session import new_run_dir, work_root
 
 LEAST_FUZZY_WORDS = 8  # shorter lines only go for exact repeats
+LONG = 40  # from here on the bound grows with the length
+_WORDS_AN_EDIT = 20
+_MARK_WORDS = 6  # with the least of 8 neighbours, this finds every shared run of 13 words
 _WHOLE = -1  # place of a variant that leaves nothing out
 
 
@@ -48,13 +56,39 @@ def variants(words: list[bytes]) -> list[int]:
     return [digest(line), *[digest(line[:at] + line[at + 8 :]) for at in range(0, len(line), 8)]]
 
 
-def within_one_edit(a: list[str], b: list[str]) -> bool:
-    """True if one word changed, put in or left out at most makes ``a`` into ``b``."""
-    if abs(len(a) - len(b)) > 1:
+def marks(words: list[bytes]) -> tuple[list[int], int]:
+    """Hashes of some runs of words, and a sketch in which one edit changes two bits at most."""
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+    runs = np.zeros(len(words) - _MARK_WORDS + 1, np.uint64)
+    for k in range(_MARK_WORDS):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(runs)]
+    for step in (1, 2, 4):
+        runs = np.minimum(runs[:-step], runs[step:])
+    return np.unique(runs).tolist(), int(np.bitwise_xor.reduce(np.uint64(1) << (hashes & np.uint64(63))))
+
+
+def most_edits(n: int) -> int:
+    """Edits by which a line of ``n`` words may differ from a longer or equally long one."""
+    return max(1, n // _WORDS_AN_EDIT)
+
+
+def within_edits(a: list, b: list, most: int) -> bool:
+    """True if at most ``most`` words changed, put in or left out make ``a`` into ``b``."""
+    if abs(len(b) - len(a)) > most:
         return False
-    same = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    a, b = a[same:], b[same:]
-    return a[1:] == b[1:] if len(a) == len(b) else a[1:] == b if len(a) > len(b) else a == b[1:]
+    # How far in ``a`` the lines can be matched when ``b`` is ahead by ``shift`` words.
+    reached: dict[int, int] = {}
+    for edits in range(most + 1):
+        before, reached = reached, {}
+        for shift in range(-edits, edits + 1):
+            at = max(before.get(shift, -1) + 1, before.get(shift - 1, 0), before.get(shift + 1, -1) + 1)
+            at = min(max(at, -shift), len(a), len(b) - shift)
+            while at < len(a) and at + shift < len(b) and a[at] == b[at + shift]:
+                at += 1
+            reached[shift] = at
+        if reached.get(len(b) - len(a), -1) >= len(a):
+            return True
+    return False
 
 
 def _signed(values: list[int]) -> pa.Array:
@@ -63,19 +97,44 @@ def _signed(values: list[int]) -> pa.Array:
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        doc, number, key, ends, sizes = [], [], [], [], [0]
+        doc, number, key = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             for k, words in enumerate(_lines(text)):
                 if words:
                     doc.append(doc_id)
                     number.append(k)
                     key.append(xxhash.xxh64_intdigest(b" ".join(words)))
-                    if len(words) >= LEAST_FUZZY_WORDS:
-                        ends.extend(_ends(words))
-                    sizes.append(len(ends))
-        lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), _signed(ends))
-        columns = [pa.array(doc, pa.int64()), pa.array(number, pa.int32()), _signed(key), lists]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "ends"])
+        columns = [pa.array(doc, pa.int64()), pa.array(number, pa.int32()), _signed(key)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key"])
+
+
+def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of parts of the lines, of which near copies share at least one."""
+    for batch in text_slices(batches):
+        parts, sizes, keys = [], [], {}
+        for text in batch.column("text").to_pylist():
+            for words in _lines(text):
+                if len(words) < LEAST_FUZZY_WORDS or (key := xxhash.xxh64_intdigest(b" ".join(words))) in keys:
+                    continue
+                keys[key], before = None, len(parts)
+                if len(words) >= LONG:
+                    parts.extend(marks(words)[0])
+                # A line of LONG words can be one edit from a shorter one.
+                if len(words) <= LONG:
+                    parts.extend(_ends(words))
+                sizes.append(len(parts) - before)
+        of = np.repeat(np.array(list(keys), np.uint64), np.array(sizes, np.int64))
+        yield pa.RecordBatch.from_arrays([_signed(parts), _signed(of)], ["part", "key"])
+
+
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys that have a part in common with another key; rows come sorted by part and key."""
+    last = np.empty((2, 0), np.int64)
+    for batch in batches:
+        part, key = np.hstack([last, [batch.column(c).to_numpy() for c in ("part", "key")]])
+        last = np.array([part[-1:], key[-1:]])
+        meet = np.flatnonzero((part[1:] == part[:-1]) & (key[1:] != key[:-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(key[np.append(meet, meet + 1)]))], ["key"])
 
 
 def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +151,8 @@ def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in text_slices(iter([whole]), "words", 1 << 20):
-            found = [variants(w.split()) for w in batch.column("words").to_pylist()]
+            lines = [w.split() for w in batch.column("words").to_pylist()]
+            found = [variants(w) if len(w) <= LONG else [] for w in lines]
             row = np.repeat(np.arange(len(found)), [len(v) for v in found])
             place = np.concatenate([np.arange(_WHOLE, len(v) - 1, dtype=np.int32) for v in found])
             columns = [_signed([h for v in found for h in v]), pa.array(place)]
@@ -100,18 +160,40 @@ def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays(columns, ["variant", "place", "doc_id", "line"])
 
 
+def _emit_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = [w.split() for w in batch.column("words").to_pylist()]
+        found = [marks(w) if len(w) >= LONG else ([], 0) for w in lines]
+        row = pa.array(np.repeat(np.arange(len(found)), [len(m) for m, _ in found]))
+        of_lines = [batch.column("key"), batch.column("doc_id"), batch.column("line")]
+        of_lines += [_signed([s for _, s in found]), pa.array([len(w) for w in lines], pa.int32())]
+        columns = [_signed([h for m, _ in found for h in m]), *(c.take(row) for c in of_lines)]
+        yield pa.RecordBatch.from_arrays(columns, ["mark", "key", "doc_id", "line", "sketch", "size"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(batch.column("words").to_pylist(), batch.column("earlier").to_pylist())
-        yield batch.filter(pa.array([within_one_edit(a.split(), b.split()) for a, b in pairs], pa.bool_())).select(["key"])
+        split = [(a.split(), b.split()) for a, b in pairs]
+        near = [within_edits(a, b, most_edits(min(len(a), len(b)))) for a, b in split]
+        yield batch.filter(pa.array(near, pa.bool_())).select(["key"])
+
+
+def _alike(marked: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of long lines and earlier ones in ``others`` at the same mark, if sketch and length allow."""
+    pairs = marked.join(others.select("mark", F.col("line").alias("other")), "mark")
+    most = F.greatest(F.lit(1), F.floor(F.least("line.size", "other.size") / _WORDS_AN_EDIT))
+    at, earlier = (F.struct(f"{c}.doc_id", f"{c}.line") for c in ("line", "other"))
+    differ = F.bit_count(F.col("line.sketch").bitwiseXOR(F.col("other.sketch")))
+    close = (differ <= 2 * most) & (F.abs(F.col("line.size") - F.col("other.size")) <= most)
+    return pairs.where((earlier < at) & close).select(at.alias("at"), earlier.alias("earlier")).distinct()
 
 
 def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Keys of lines that are within one edit of an earlier line."""
+    """Keys of lines that are a few edits at most from an earlier line."""
     spark = docs.sparkSession
-    ends = firsts.select("key", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").count().where("count > 1").select("end")
-    suspects = firsts.join(ends.join(shared, "end").select("key").distinct(), "key", "left_semi")
+    parts = docs.mapInArrow(_read_parts, "part long, key long").repartition("part").sortWithinPartitions("part", "key")
+    suspects = firsts.join(parts.mapInArrow(_sharing, "key long").distinct(), "key", "left_semi")
     wanted = suspects.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "key")).alias("wanted"))
     path = new_run_dir(spark, "similar-lines")
     picked = docs.join(wanted, "doc_id").mapInArrow(_pick_lines, "key long, doc_id long, line int, words binary")
@@ -129,26 +211,35 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     pairs = met.where("earlier < at").groupBy("at").agg(F.min("earlier").alias("earlier"))
     texts = lines.select(place.alias("at"), "key", "words")
     other = texts.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
-    both = pairs.join(texts, "at").join(other, "earlier").select("key", "words", F.col("earlier_words").alias("earlier"))
-    return both.mapInArrow(_verify, "key long")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts, "at").join(other, "earlier")
+        return both.select("key", "words", F.col("earlier_words").alias("earlier")).mapInArrow(_verify, "key long")
+
+    path = new_run_dir(spark, "line-marks")
+    found = lines.mapInArrow(_emit_marks, "mark long, key long, doc_id long, line int, sketch long, size int")
+    found.write.parquet(path)
+    marked = spark.read.parquet(path).select("mark", "key", F.struct("doc_id", "line", "sketch", "size").alias("line"))
+    earliest = marked.groupBy("mark").agg(F.min("line").alias("line"))
+    near = confirmed(pairs.unionByName(_alike(marked, earliest))).distinct().checkpoint()
+    rest = marked.join(near, "key", "left_anti")
+    return near.unionByName(confirmed(_alike(rest, marked)).distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, lines``: sorted 0-based numbers of each document's lines that should go.
 
-    ``docs`` has ``doc_id, text``.  A line goes if an equal line, or one within one edit,
-    stands earlier by ``doc_id`` and line number; spacing doesn't count.  Lines without words
+    ``docs`` has ``doc_id, text``.  A line goes if an equal line, or one within
+    :func:`most_edits` of the shorter one's words, stands earlier by ``doc_id`` and line number; spacing doesn't count.  Lines without words
     stay, and those of under ``LEAST_FUZZY_WORDS`` words go for equal lines only.  Documents that lose nothing have no row.  Rows without ``doc_id`` take no part,
     and rows with the same ``doc_id`` count as one document.
     """
     work_root(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    lines = rows.mapInArrow(_read_lines, "doc_id long, line int, key long, ends array<long>").checkpoint()
-    firsts = lines.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.first("ends").alias("ends")
-    ).checkpoint()
+    lines = rows.mapInArrow(_read_lines, "doc_id long, line int, key long").checkpoint()
+    firsts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")).checkpoint()
     near = _near_repeats(rows, firsts).withColumn("near", F.lit(True))
-    judged = lines.drop("ends").join(firsts.drop("ends").join(near, "key", "left"), "key")
+    judged = lines.join(firsts.join(near, "key", "left"), "key")
     gone = judged.where("near or struct(doc_id, line) <> first")
     return gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 

@@ -189,7 +189,32 @@ def test_short_lines_go_for_exact_repeats(spark):
 
 @pytest.mark.parametrize("a, b, near", [("a b c", "a x c", True), ("a b c", "a c", True), ("a b", "b a", False), ("a", "a", True)])
 def test_one_edit(a, b, near):
-    assert line_dedup.within_one_edit(a.split(), b.split()) == near == line_dedup.within_one_edit(b.split(), a.split())
+    assert line_dedup.within_edits(a.split(), b.split(), 1) == near == line_dedup.within_edits(b.split(), a.split(), 1)
+
+
+def test_edits_equal_a_full_table():
+    draw = random.Random(5)
+    for _ in range(2000):
+        a, b = ([draw.choice("xyz") for _ in range(draw.randrange(9))] for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        assert [line_dedup.within_edits(a, b, k) for k in range(5)] == [row[-1] <= k for k in range(5)]
+
+
+def test_long_lines_may_differ_by_more_words(spark):
+    def edited(line, *places):
+        return " ".join("changed" if k in places else w for k, w in enumerate(line.split()))
+
+    long, middle, edge = sentence(60, 100), sentence(61, 40), sentence(62, 39)
+    texts = [long, edited(long, 30, 70), edited(long, 5, 25, 45, 65, 85), edited(long, *range(0, 96, 16)), middle]
+    texts += [edited(middle, 13, 26), edited(middle, 10, 20, 30), edge, edge + " more", edited(edge, 9, 19)]
+    # The last one is near the fourth only, not near the earliest line with the same runs.
+    texts += [edited(long, *range(0, 96, 16), 99)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {1, 2, 5, 8, 10}
 
 
 def test_leaks_are_found_when_edited(spark, nothing):
