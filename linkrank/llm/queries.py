@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import (
+    centroids,
     decontamination,
+    languages,
     licenses,
     line_dedup,
     packing,
@@ -156,3 +158,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding after five rounds around 40 centroids, with the clusters' spread."""
+    found, places = centroids.cluster_vectors(read_table(spark, folder, "embeddings"), seed=2)
+    digests = [(k, ",".join(map(str, place))) for k, place in enumerate(places.tolist())]
+    named = spark.createDataFrame(digests, "cluster int, components string")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = found.agg(F.sum("distance").alias("inertia"))
+    # One row for each centroid, of which there are 40 at most.
+    each = F.broadcast(sums.join(named, "cluster").crossJoin(total))
+    return found.join(each, "cluster").select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2("components", 256).alias("centroid_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; the others test the model."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.fit_languages(docs.where(~held_out))
+    found = languages.label_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "spans")
