@@ -15,13 +15,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.tokens import text_slices
 
-#: Bound on the examples of each language that a model is fitted on.
-MOST_EXAMPLES = 1_000
+#: About how many examples of each language a model is fitted on.
+EXAMPLES = 1_000
 #: Runs of characters are counted by hash, in as many buckets for each language.
 BUCKETS = 1 << 16
 #: A language that writes a smaller share of its letters in a script doesn't use it.
@@ -137,15 +137,16 @@ class LanguageModel:
 def fit_languages(examples: DataFrame) -> LanguageModel:
     """Fit a model on ``examples (doc_id, text, lang)``.
 
-    At most ``MOST_EXAMPLES`` rows of each language are used, chosen by a hash of ``doc_id``.
-    Rows without a language are left out.  The driver gets one count for each language and
-    bucket at most.
+    A hash of ``doc_id`` chooses about ``EXAMPLES`` rows of each language, or all if it has
+    fewer.  Rows without a language or text are left out.  The driver gets one count for each
+    language and bucket at most.
     """
     labelled = examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("_turn", turn).where(F.col("_turn") <= MOST_EXAMPLES)
-    ids = chosen.select("doc_id").distinct()
-    rows = labelled.join(ids, "doc_id").select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    # One row for each language.
+    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_size"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    chosen = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(draw * F.col("_size") < EXAMPLES)
+    rows = chosen.select(F.col("lang").cast("string"), F.col("text").cast("string"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Behind the buckets of runs, each language counts the letters of its scripts.
