@@ -7,6 +7,8 @@ them to a fresh run folder under the session's checkpoint directory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from linkrank.operators.repair import sample_repair_edges
 from linkrank.operators.walks import monte_carlo_ranks
 from linkrank.operators.sketches import approx_quantiles, approx_vertex_count, top_in_degree
 from linkrank.plans.graphs import crawl_graph, crawl_rows, crawl_skipped
-from linkrank.plans.pagerank import pagerank, prepare_graph
+from linkrank.plans.pagerank import RankRun, pagerank, rank_together
+from linkrank.plans.prepared import prepare_graph
 from linkrank.session import new_run_dir, read_table, stored
 from linkrank.sources.text_files import rank_lines, write_edges
 
@@ -129,8 +132,7 @@ def run_crawl_ranking(spark: SparkSession, folder: str, out_dir: str) -> DataFra
     """
     crawl_skipped(spark, folder).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     result = rank_crawl(spark, folder, state_dir=f"{out_dir}/state")
-    degrees = G.vertex_degrees(crawl_graph(spark, folder))
-    table = result.ranks.join(degrees, "id").select("id", "rank", "out_degree", "in_degree")
+    table = result.vertex_table.select("id", "rank", "out_degree", "in_degree")
     table.write.mode("overwrite").parquet(f"{out_dir}/ranks")
     result.trace.select("iteration", "l1", "retained").write.mode("overwrite").parquet(
         f"{out_dir}/trace"
@@ -191,20 +193,17 @@ def crawl_top_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_damping_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Converged ranks for β in 0.5, 0.7, 0.85 and 0.95, with update counts."""
-    prep = prepare_graph(crawl_rows(spark, folder), distinct=True)
-    parts = []
-    for beta in (0.5, 0.7, 0.85, 0.95):
-        result = pagerank(prepared=prep, damping=beta)
-        parts.append(
-            result.ranks.select(
-                F.lit(beta).alias("damping"), "id", "rank", F.lit(result.iterations).cast("int").alias("updates")
-            )
+    factors = (0.5, 0.7, 0.85, 0.95)
+    graph = prepare_graph(crawl_rows(spark, folder), distinct=True)
+    results = rank_together(graph, [RankRun(damping=beta) for beta in factors])
+    graph.release()
+    parts = [
+        result.ranks.select(
+            F.lit(beta).alias("damping"), "id", "rank", F.lit(result.iterations).cast("int").alias("updates")
         )
-    prep.release()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for beta, result in zip(factors, results)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def crawl_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:

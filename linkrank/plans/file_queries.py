@@ -3,7 +3,7 @@ tab-separated titles (``title_lines``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
@@ -19,7 +19,8 @@ from linkrank.plans.graphs import (
     title_edge_rows,
     title_graph,
 )
-from linkrank.plans.pagerank import pagerank
+from linkrank.plans.pagerank import RankRun, pagerank, rank_together
+from linkrank.plans.prepared import prepare_graph
 from linkrank.session import new_run_dir, stored
 from linkrank.sources.edge_lines import classify_whitespace_lines, line_profile, malformed_lines
 from linkrank.sources.text_files import write_edges
@@ -105,12 +106,11 @@ def int_symmetrize(spark: SparkSession, folder: str) -> DataFrame:
     return G.symmetrize(int_graph(spark, folder))
 
 
-def first_appearance_index(edge_rows: DataFrame) -> DataFrame:
-    """``(id, idx)``: dense numbers in order of first appearance.
+def first_appearance(edge_rows: DataFrame) -> DataFrame:
+    """``(id, _first)``: where each id appears first, as ``(file_name, line_no, side)``.
 
     Lines are ordered by file name then line number, and within a line the
-    source comes before the target.  Each id's first position is found with a
-    partial aggregate; the numbering is a distributed global index.
+    source comes before the target.
     """
     ends = edge_rows.select(
         F.explode(
@@ -122,9 +122,13 @@ def first_appearance_index(edge_rows: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
     ).select("e.id", "file_name", "line_no", "e.side")
-    first = ends.groupBy("id").agg(F.min(F.struct("file_name", "line_no", "side")).alias("_first"))
+    return ends.groupBy("id").agg(F.min(F.struct("file_name", "line_no", "side")).alias("_first"))
+
+
+def first_appearance_index(edge_rows: DataFrame) -> DataFrame:
+    """``(id, idx)``: dense numbers in order of first appearance."""
     indexed = with_global_index(
-        first,
+        first_appearance(edge_rows),
         [F.col("_first.file_name"), F.col("_first.line_no"), F.col("_first.side")],
         "idx",
     )
@@ -174,10 +178,10 @@ def int_rank_leakage(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_weighted_vs_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Converged ranks with repeated edges as weight against repeats collapsed."""
-    edges = int_graph(spark, folder)
-    weighted = pagerank(edges).ranks
-    collapsed = pagerank(edges, distinct=True).ranks
-    return R.compare_ranks(weighted, collapsed).select(
+    graph = prepare_graph(int_graph(spark, folder))
+    weighted, collapsed = rank_together(graph, [RankRun(), RankRun(distinct=True)])
+    graph.release()
+    return R.compare_ranks(weighted.ranks, collapsed.ranks).select(
         "id",
         F.col("rank_a").alias("rank_repeated"),
         F.col("rank_b").alias("rank_distinct"),
@@ -187,9 +191,11 @@ def compare_weighted_vs_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 def int_preview_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Converged ranks of the first ten vertices in order of first appearance."""
-    index = int_index_vertices(spark, folder).where(F.col("idx") < 10)
+    # A top ten of each partition, then of those: nothing sorts or numbers all vertices.
+    first = first_appearance(int_edge_rows(spark, folder)).orderBy("_first").limit(10)
+    place = F.row_number().over(Window.orderBy("_first")) - 1
     ranks = rank_int(spark, folder).ranks
-    return index.join(ranks, "id").select("idx", "id", "rank")
+    return first.select("id", place.cast("bigint").alias("idx")).join(ranks, "id").select("idx", "id", "rank")
 
 
 def title_adjacency(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,48 +10,36 @@ and ``β`` the damping factor, one synchronous update is::
                                      c = (1 − β) / M   ('drop': dead-end mass is lost)
     δ         = Σ |r'(v) − r(v)|   (plus (M − n)·|c − c_prev| for unnamed vertices)
 
-Physical design, chosen for very large graphs:
-
-* Edge rows are aggregated to weighted pairs ``(src, dst, w)`` once, written
-  to the work folder, hash-partitioned by ``src`` and persisted, so no update
-  reshuffles the edges; only the rank table (one row per vertex) and the
-  partial inflow sums move.  String ids are replaced by long ids first, so
-  those shuffles carry 8-byte keys, and mapped back at the end.
-* A source whose pair count exceeds one partition's average share would make
-  one straggler task.  Such *hot* sources (at most ``MAX_HOT_SOURCES`` by
-  construction, so the bound is proven, not hoped for) have their edges spread
-  over all partitions by target and receive their ranks through a broadcast.
-* Inflow is summed with partial (map-side) aggregation, so a vertex with very
-  many in-links does not overload one task either.
-* ``S`` is known before an update starts: it is β times the rank held by
-  sources, observed while the previous rank table was written.  Each update is
-  therefore a single action, and its δ and masses come back through an
-  ``Observation`` on it.
-* Every update's rank table is written under the session's checkpoint folder
-  (or to ``state_dir``), which cuts the lineage and survives the loss of
-  executors; only the last two are kept there.  With ``state_dir`` a stopped run resumes from the last
-  completed update and gives the same result.
+With ``restart`` shares ``t(v)`` that sum to one, ``c · M · t(v)`` takes the place of ``c``:
+the surfer goes back to chosen vertices instead of to any.
+
+How an update runs:
+
+* The edges stay partitioned and sorted by source (:mod:`linkrank.plans.prepared`), so
+  only ranks and partial inflow sums move.  The ranks are broadcast if Spark finds their
+  files small enough, else sorted into the edges.
+* Inflow is summed with partial aggregation, so a vertex with very many in-links does not
+  overload one task.
+* Several runs over one graph share each update: a vertex row carries one rank for each
+  run, and a run that meets its stop rule drops out.
+* ``S`` is known before an update starts: it is β times the rank held by sources, observed
+  while the previous rank table was written.  Each update is therefore a single action.
+* Every rank table is written, which cuts the lineage and survives the loss of executors.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.session import num_partitions as _num_partitions
-from linkrank.session import delete_path, new_run_dir, stored, work_root
+from linkrank.plans.prepared import PreparedGraph, prepare_graph
+from linkrank.plans.rank_store import ResumableStore, RunStore
+from linkrank.session import stored
 
 DEFAULT_TOLERANCE = 1e-6
-# Upper bound on sources handled by the broadcast path; the hot threshold is
-# raised until no more than this many sources can exceed it.
-MAX_HOT_SOURCES = 4096
 
 TRACE_SCHEMA = T.StructType(
     [
@@ -66,12 +54,13 @@ TRACE_SCHEMA = T.StructType(
 
 @dataclass
 class PageRankResult:
-    """Outcome of :func:`pagerank`.
+    """Outcome of a ranking run.
 
     ``ranks`` is ``(id, rank)``; ``trace`` has one row per update
     ``(iteration, l1, retained, dead_end_mass, total)``; ``iterations`` is the
     number of updates applied and ``converged`` whether the tolerance was met
-    (always true for a fixed update count).
+    (always true for a fixed update count).  ``vertex_table`` adds the degrees to the ranks:
+    ``out_degree`` counts edge rows, ``in_degree`` distinct sources.
     """
 
     ranks: DataFrame
@@ -81,365 +70,204 @@ class PageRankResult:
     num_vertices: int
     num_dead_ends: int
     vertex_table: DataFrame
+    steps: list[dict]  # the rows of ``trace``
 
 
 @dataclass
-class PreparedGraph:
-    """A graph ready for ranking: persisted edges and the vertex table.
-
-    Made by :func:`prepare_graph`; several :func:`pagerank` runs with
-    different damping, stop rules or dead-end modes can share one, and its
-    owner calls :meth:`release` when done.
-    """
-
-    vertices: DataFrame  # id, out_degree, hot
-    normal: DataFrame  # src, dst, w  (hash-partitioned by src, persisted)
-    hot: DataFrame | None  # src, dst, w  (spread by dst, persisted)
-    n: int
-    n_sources: int
-    n_dead_ends: int
-    n_edges: int
-    dictionary: DataFrame | None = None  # (id, vid) when string ids are encoded
-    scratch: str | None = None  # folder this run created for its edge copy
-    # Views of the persisted edges.  They live as long as the graph: Spark drops the
-    # cached data behind a view together with the view.
-    views: dict[str, str] = field(default_factory=dict)
-
-    def decode(self, ranks: DataFrame) -> DataFrame:
-        """Map the loop's long vertex ids back to the original ids."""
-        if self.dictionary is None:
-            return ranks
-        other = [c for c in ranks.columns if c != "id"]
-        return ranks.join(
-            self.dictionary.withColumnRenamed("id", "_orig"), F.col("id") == F.col("vid")
-        ).select(F.col("_orig").alias("id"), *other)
-
-    def release(self) -> None:
-        for view in self.views.values():
-            self.normal.sparkSession.catalog.dropTempView(view)
-        self.normal.unpersist()
-        if self.hot is not None:
-            self.hot.unpersist()
-        if self.scratch is not None:
-            # Only the folder this run created for its own copy of the edges.
-            delete_path(self.normal.sparkSession, self.scratch)
-            self.scratch = None
-
-
-def _check_params(damping, tolerance, iterations, max_iterations, dead_ends):
-    if damping is None or not (0.0 <= damping <= 1.0):
-        raise ValueError("damping must be between 0 and 1")
-    if tolerance is not None and iterations is not None:
-        raise ValueError("give either tolerance or iterations, not both")
-    if tolerance is None and iterations is None:
-        tolerance = DEFAULT_TOLERANCE
-    if tolerance is not None and not (0.0 < tolerance < 1.0):
-        raise ValueError("tolerance must be strictly between 0 and 1")
-    if iterations is not None and iterations < 0:
-        raise ValueError("iterations must be at least 0")
-    if max_iterations is None or max_iterations < 1:
-        raise ValueError("max_iterations must be at least 1")
-    if dead_ends not in ("redistribute", "drop"):
-        raise ValueError("dead_ends must be 'redistribute' or 'drop'")
-    return tolerance
-
-
-def prepare_graph(
-    edges: DataFrame,
-    *,
-    distinct: bool = False,
-    num_partitions: int | None = None,
-    skew_threshold: int | None = None,
-    keep=None,
-    keep_edges=None,
-) -> PreparedGraph:
-    """Weighted pairs, vertex degrees and the join strategy (see module doc).
-
-    String ids are replaced by unique long ids for the loop, so the edge
-    table, the shuffles and the rank tables carry 8-byte keys instead of
-    URLs; ``keep`` materializes the vertex table (a checkpoint by default)
-    and ``keep_edges`` the weighted pairs (written to a new work folder by
-    default).  Reading the pairs back from files keeps the persisted edge
-    table's plan small, so building each update's plan stays cheap, and a
-    lost executor re-reads files instead of recomputing the preparation.
-
-    Ranks are always shuffled to the edges, which stay hash-partitioned by
-    source: moving one row per vertex once is cheaper than broadcasting the
-    rank table to every executor.  Hot sources take a bounded broadcast path.
-    """
-    spark = edges.sparkSession
-    work_root(spark)
-    parts = _num_partitions(spark, num_partitions)
-    base = edges.select("src", "dst")
-    if distinct:
-        pairs = base.groupBy("src", "dst").agg(F.lit(1).cast("bigint").alias("w"))
-    else:
-        pairs = base.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-    # out_degree counts edge rows (weights); out_pairs counts distinct targets.
-    weighted_ends = pairs.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("src").alias("id"), F.col("w").alias("w"), F.lit(1).alias("p")),
-                F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("w"), F.lit(0).alias("p")),
-            )
-        ).alias("e")
-    ).select("e.id", "e.w", "e.p")
-    vertex_stats = weighted_ends.groupBy("id").agg(
-        F.sum("w").cast("bigint").alias("out_degree"),
-        F.sum("p").cast("bigint").alias("out_pairs"),
-    )
-    encode = not isinstance(
-        edges.schema["src"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-    )
-    if encode:
-        vertex_stats = vertex_stats.withColumn("vid", F.monotonically_increasing_id())
-    keep = keep or (lambda df: df.checkpoint(eager=True))
-    vertex_stats = keep(vertex_stats)
-    totals = vertex_stats.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("out_degree") > 0).alias("n_sources"),
-        F.coalesce(F.sum("out_pairs"), F.lit(0)).alias("pairs"),
-        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edge_rows"),
-        F.count_if(F.col("id").isNull()).alias("nulls"),
-    ).first()
-    if totals["nulls"]:
-        raise ValueError("edges must not have null endpoints")
-    n, n_sources, n_pairs = int(totals["n"]), int(totals["n_sources"]), int(totals["pairs"])
-    dictionary = None
-    if encode:
-        dictionary = vertex_stats.select("id", "vid")
-        pairs = (
-            pairs.join(dictionary.select(F.col("id").alias("src"), F.col("vid").alias("_s")), "src")
-            .join(dictionary.select(F.col("id").alias("dst"), F.col("vid").alias("_d")), "dst")
-            .select(F.col("_s").alias("src"), F.col("_d").alias("dst"), "w")
-        )
-        vertex_stats = vertex_stats.select(
-            F.col("vid").alias("id"), "out_degree", "out_pairs"
-        )
-    scratch = None
-    if keep_edges is None:
-        folder = scratch = new_run_dir(spark, "pagerank-edges")
-
-        def keep_edges(df):
-            df.write.mode("errorifexists").parquet(folder)
-            return spark.read.parquet(folder)
-
-    pairs = keep_edges(pairs)
-    threshold = max(
-        skew_threshold if skew_threshold else math.ceil(n_pairs / parts),
-        math.ceil(n_pairs / MAX_HOT_SOURCES),
-        1,
-    )
-    n_hot = 0
-    if n_pairs > threshold:
-        hot_ids = vertex_stats.where(F.col("out_pairs") > threshold).select(F.col("id").alias("_hot_id"))
-        n_hot = hot_ids.count()
-    vertices = vertex_stats.select(
-        "id", "out_degree", ((F.col("out_pairs") > threshold) & F.lit(n_hot > 0)).alias("hot")
-    )
-    if n_hot:
-        # hot_ids has at most MAX_HOT_SOURCES rows: the threshold guarantees it.
-        cond = F.col("src") == F.col("_hot_id")
-        normal = pairs.join(F.broadcast(hot_ids), cond, "left_anti")
-        hot = (
-            pairs.join(F.broadcast(hot_ids), cond, "left_semi")
-            .repartition(parts, "dst")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        hot.count()
-    else:
-        normal, hot = pairs, None
-    normal = normal.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    normal.count()
-    views = {"edges": normal} | ({"hot_edges": hot} if hot is not None else {})
-    names = {key: f"pagerank_{key}_{uuid.uuid4().hex}" for key in views}
-    for key, frame in views.items():
-        frame.createOrReplaceTempView(names[key])
-    return PreparedGraph(
-        vertices=vertices,
-        normal=normal,
-        hot=hot,
-        n=n,
-        n_sources=n_sources,
-        n_dead_ends=n - n_sources,
-        n_edges=int(totals["edge_rows"]),
-        dictionary=dictionary,
-        scratch=scratch,
-        views=names,
-    )
-
-
-_STATE_COLUMNS = ["id", "out_degree", "hot", "rank", "_prev", "_c", "_retained"]
-
-
-class _RunStore:
-    """Keeps the rank tables of the last two updates in a folder of this run."""
-
-    keep_edges = None
-
-    def __init__(self, spark):
-        self.spark, self.dir, self.kept = spark, new_run_dir(spark, "pagerank-ranks"), []
-
-    def keep_vertices(self, df: DataFrame) -> DataFrame:
-        return stored(df)
-
-    def check(self, edges: DataFrame, settings: dict) -> None:
-        pass
-
-    def completed(self, total_nodes: int, named: int, most: int):
-        return None
-
-    def save(self, df: DataFrame, k: int) -> DataFrame:
-        self.kept.append(f"{self.dir}/update={k}")
-        df.write.parquet(self.kept[-1])
-        if len(self.kept) > 2:
-            delete_path(self.spark, self.kept.pop(0))
-        return self.spark.read.schema(df.schema).parquet(self.kept[-1])
+class RankRun:
+    """Settings of one ranking run; see :func:`pagerank`."""
+
+    damping: float = 0.85
+    tolerance: float | None = None
+    iterations: int | None = None
+    max_iterations: int = 200
+    dead_ends: str = "redistribute"
+    distinct: bool = False
+    num_nodes: int | None = None
+    initial_ranks: DataFrame | None = None
+    restart: DataFrame | None = None
+
+    def __post_init__(self):
+        if self.damping is None or not (0.0 <= self.damping <= 1.0):
+            raise ValueError("damping must be between 0 and 1")
+        if self.tolerance is not None and self.iterations is not None:
+            raise ValueError("give either tolerance or iterations, not both")
+        if self.tolerance is None and self.iterations is None:
+            self.tolerance = DEFAULT_TOLERANCE
+        if self.tolerance is not None and not (0.0 < self.tolerance < 1.0):
+            raise ValueError("tolerance must be strictly between 0 and 1")
+        if self.iterations is not None and self.iterations < 0:
+            raise ValueError("iterations must be at least 0")
+        if self.max_iterations is None or self.max_iterations < 1:
+            raise ValueError("max_iterations must be at least 1")
+        if self.dead_ends not in ("redistribute", "drop"):
+            raise ValueError("dead_ends must be 'redistribute' or 'drop'")
+        if self.restart is not None and self.num_nodes is not None:
+            raise ValueError("restart shares leave nothing for unnamed vertices; give restart or num_nodes")
+
+    def is_done(self, steps: list[dict]) -> bool:
+        """Whether the stop rule holds after ``steps``."""
+        if self.iterations is not None:
+            return len(steps) >= self.iterations
+        return bool(steps) and (steps[-1]["l1"] <= self.tolerance or len(steps) >= self.max_iterations)
+
+
+class _Progress:
+    """A run on its way: its column number, what it measured so far, and its current table."""
+
+    def __init__(self, number: int, run: RankRun, graph: PreparedGraph, source_mass: float):
+        self.number, self.run, self.n = number, run, graph.n
+        self.nodes = run.num_nodes or graph.n
+        self.steps: list[dict] = []
+        self.source_mass, self.base, self.table = source_mass, 1.0 / self.nodes, None
+
+    def next_base(self) -> tuple[float, float]:
+        """Rank that the next update retains, and what it then gives to every vertex."""
+        retained = self.run.damping * self.source_mass
+        free = 1.0 - (retained if self.run.dead_ends == "redistribute" else self.run.damping)
+        return retained, free if self.run.restart is not None else free / self.nodes
+
+    def measures(self) -> list:
+        """Aggregates over an updated table that the trace and the next update need."""
+        k = self.number
+        values = {
+            "l1": f"abs(rank_{k} - prev_{k})",
+            "source_mass": f"if(out_pairs > 0, rank_{k}, 0)",
+            "dead_end_mass": f"if(out_pairs = 0, rank_{k}, 0)",
+            "total": f"rank_{k}",
+        }
+        return [F.expr(f"coalesce(sum({value}), 0D) AS {name}_{k}") for name, value in values.items()]
 
-    def discard(self) -> None:
-        """Remove what a failed run leaves."""
-        for path in self.kept:
-            delete_path(self.spark, path)
+    def advance(self, seen: dict, retained: float, base: float) -> None:
+        step = {name: float(seen[f"{name}_{self.number}"]) for name in ("l1", "source_mass", "dead_end_mass", "total")}
+        step["l1"] += (self.nodes - self.n) * abs(base - self.base)
+        self.steps.append(step | {"iteration": len(self.steps) + 1, "retained": retained, "base": base})
+        self.source_mass, self.base = step["source_mass"], base
 
 
-class _FolderStore:
-    """Writes each update's rank table to ``ranks/update=<k>`` under ``state_dir``.
+def _update(graph: PreparedGraph, ranks: DataFrame, active: list[_Progress], bases: list[float]) -> DataFrame:
+    """The next ranks of all active runs, as one plan.
 
-    Each table carries the previous rank and the update's constants, so the
-    trace of every completed update can be rebuilt from the tables alone; a
-    table counts only once its write committed (``_SUCCESS`` is present).
+    Contributions along edges and one row per vertex (with its previous ranks and degrees)
+    meet in a single aggregation by vertex, so vertices without in-links keep their row and
+    no join back to the rank table is needed.  Written as one statement, an update costs one
+    parse and one analysis.
     """
-
-    def __init__(self, spark, state_dir: str):
-        self.spark = spark
-        self.dir = state_dir.rstrip("/")
-
-    def _ranks_path(self, k: int) -> str:
-        return f"{self.dir}/ranks/update={k}"
-
-    def _kept(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.dir}/{name}"
-        if not self._exists(f"{path}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def keep_vertices(self, df: DataFrame) -> DataFrame:
-        """The vertex table of the first run, so a resumed run keeps its ids."""
-        return self._kept(df, "vertices")
-
-    def keep_edges(self, df: DataFrame) -> DataFrame:
-        """The weighted pairs of the first run, in the ids of its vertex table."""
-        return self._kept(df, "edges")
-
-    def _exists(self, path: str) -> bool:
-        # Ask the Hadoop file system of the path, so a fresh run does not have
-        # to fail a read to learn that nothing was written yet.
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(conf).exists(hpath)
-
-    def check(self, edges: DataFrame, settings: dict) -> None:
-        """Refuse to go on with a run over other edges or with other settings."""
-        rows, content = edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))
-        ).first()
-        now = json.dumps(settings | {"edge_rows": rows, "edge_hash": str(content)}, sort_keys=True)
-        path = f"{self.dir}/settings"
-        if not self._exists(f"{path}/_SUCCESS"):
-            self.spark.createDataFrame([(now,)], "settings string").write.mode("overwrite").parquet(path)
-        elif (then := self.spark.read.parquet(path).first()[0]) != now:
-            raise ValueError(f"{self.dir} holds another run: {then}, not {now}")
-
-    def completed(self, total_nodes: int, named: int, most: int):
-        done = 0
-        while done < most and self._exists(f"{self._ranks_path(done + 1)}/_SUCCESS"):
-            done += 1
-        if not done:
-            return None
-        paths = [self._ranks_path(k) for k in range(1, done + 1)]
-        tables = self.spark.read.option("basePath", f"{self.dir}/ranks").parquet(*paths)
-        per_update = (
-            tables.groupBy("update")
-            .agg(
-                F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("l1_named"),
-                F.coalesce(F.sum(F.when(F.col("out_degree") > 0, F.col("rank"))), F.lit(0.0)).alias("src_mass"),
-                F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dead_mass"),
-                F.sum("rank").alias("total"),
-                F.first("_c").alias("c"),
-                F.first("_retained").alias("retained"),
-            )
-            .orderBy("update")
-            .collect()
-        )
-        rows, c_prev = [], 1.0 / total_nodes
-        for r in per_update:
-            k = int(r["update"])
-            rows.append(
-                {
-                    "iteration": k,
-                    "l1": float(r["l1_named"]) + (total_nodes - named) * abs(r["c"] - c_prev),
-                    "retained": float(r["retained"]),
-                    "dead_end_mass": float(r["dead_mass"]),
-                    "total": float(r["total"]),
-                    "src_mass": float(r["src_mass"]),
-                    "c": float(r["c"]),
-                }
-            )
-            c_prev = r["c"]
-        return rows, self.spark.read.parquet(self._ranks_path(done))
-
-    def save(self, df: DataFrame, k: int) -> DataFrame:
-        path = self._ranks_path(k)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def discard(self) -> None:
-        """A failed run keeps its updates, to go on from them."""
-
-
-# One synchronous update.  Contributions along edges and one zero-valued row
-# per vertex (carrying its previous rank and degree) meet in a single
-# aggregation by vertex, so vertices without in-links keep their row and no
-# join back to the rank table is needed.  The edges are already partitioned by
-# source, so only the rank rows move to the join, and each task builds a hash
-# table from its share of them.  Written as one statement so each update costs
-# a single parse and analysis on the driver.
-UPDATE_SQL = """
-SELECT _v AS id, max(_d) AS out_degree, max(_h) AS hot,
-       :beta * sum(_c) + :c AS rank, max(_p) AS _prev
-FROM (
-  SELECT /*+ SHUFFLE_HASH(s) */ e.dst AS _v, e.w * s._x AS _c,
-         CAST(NULL AS DOUBLE) AS _p, CAST(NULL AS BIGINT) AS _d, CAST(NULL AS BOOLEAN) AS _h
-  FROM {edges} e
-  JOIN (SELECT id AS _u, rank / out_degree AS _x FROM {ranks} WHERE out_degree > 0) s
-    ON e.src = s._u
-  {hot_part}
-  UNION ALL
-  SELECT id AS _v, 0.0D AS _c, rank AS _p, out_degree AS _d, hot AS _h FROM {ranks}
-)
-GROUP BY _v
-"""
-
-# Edges of hot sources meet a broadcast of the hot sources' ranks: at most
-# MAX_HOT_SOURCES rows, so the broadcast is size-bounded.
-HOT_PART_SQL = """
-  UNION ALL
-  SELECT /*+ BROADCAST(h) */ e.dst AS _v, e.w * h._x AS _c,
-         CAST(NULL AS DOUBLE) AS _p, CAST(NULL AS BIGINT) AS _d, CAST(NULL AS BOOLEAN) AS _h
-  FROM {hot_edges} e
-  JOIN (SELECT id AS _u, rank / out_degree AS _x FROM {ranks} WHERE hot AND out_degree > 0) h
-    ON e.src = h._u
-"""
+    shares, sent, kept, sums = [], [], [], []
+    arguments = {}
+    for state, base in zip(active, bases):
+        k, run = state.number, state.run
+        arguments |= {f"damping_{k}": float(run.damping), f"base_{k}": float(base)}
+        shares.append(f"rank_{k} / {'out_pairs' if run.distinct else 'out_degree'} AS share_{k}")
+        sent.append(f"{'' if run.distinct else 'e.w * '}s.share_{k} AS in_{k}, CAST(NULL AS DOUBLE) AS prev_{k}")
+        kept.append(f"0.0D AS in_{k}, rank_{k} AS prev_{k}")
+        factor = ""
+        if run.restart is not None:
+            sent.append(f"CAST(NULL AS DOUBLE) AS restart_{k}")
+            kept.append(f"restart_{k}")
+            factor = f" * max(restart_{k})"
+            sums.append(f"max(restart_{k}) AS restart_{k}")
+        sums.append(f":damping_{k} * sum(in_{k}) + :base_{k}{factor} AS rank_{k}, max(prev_{k}) AS prev_{k}")
+
+    def along(edges: str, only: str, hint: str) -> str:
+        return f"""
+          SELECT {hint} e.dst AS v, CAST(NULL AS BIGINT) AS d, CAST(NULL AS BIGINT) AS p,
+                 CAST(NULL AS BOOLEAN) AS h, {', '.join(sent)}
+          FROM {edges} e
+          JOIN (SELECT id, {', '.join(shares)} FROM {{ranks}} WHERE out_pairs > 0 {only}) s ON e.src = s.id
+          UNION ALL"""
+
+    links = along(graph.views["edges"], "", "")
+    if graph.hot is not None:
+        # At most MAX_HOT_SOURCES ranks are broadcast here.
+        links += along(graph.views["hot_edges"], "AND hot", "/*+ BROADCAST(s) */")
+    statement = f"""
+        SELECT v AS id, max(d) AS out_degree, max(p) AS out_pairs, max(h) AS hot, {', '.join(sums)}
+        FROM ({links}
+          SELECT id AS v, out_degree AS d, out_pairs AS p, hot AS h, {', '.join(kept)} FROM {{ranks}})
+        GROUP BY v"""
+    return ranks.sparkSession.sql(statement, args=arguments, ranks=ranks)
+
+
+def _given(graph: PreparedGraph, start: DataFrame, values: DataFrame, name: str, missing: float) -> tuple[DataFrame, float]:
+    """Add ``values (id, rank)``, scaled to sum to one, and the part of it that sources hold."""
+    known = graph.encode(values.select("id", F.col("rank").cast("double").alias(name)))
+    filled = F.coalesce(F.when(~F.isnan(name), F.col(name)), F.lit(missing))
+    start = stored(start.join(known, "id", "left").withColumn(name, filled))
+    total, held = start.agg(F.sum(name), F.sum(F.when(F.col("out_pairs") > 0, F.col(name)))).first()
+    scale = 1.0 / total if total else 1.0
+    return start.withColumn(name, F.col(name) * F.lit(scale)), (held or 0.0) * scale
+
+
+def _start(graph: PreparedGraph, runs: list[RankRun]) -> tuple[DataFrame, list[_Progress]]:
+    """The starting ranks of every run in one table."""
+    table, states = graph.vertices.drop("in_pairs"), []
+    for k, run in enumerate(runs):
+        if run.num_nodes is not None and run.num_nodes < graph.n:
+            raise ValueError(f"num_nodes={run.num_nodes} is below the {graph.n} vertices of the graph")
+        nodes = run.num_nodes or graph.n
+        mass = graph.n_sources / nodes
+        if run.restart is not None:
+            table, mass = _given(graph, table, run.restart, f"restart_{k}", 0.0)
+        if run.initial_ranks is not None:
+            table, mass = _given(graph, table, run.initial_ranks, f"rank_{k}", 1.0 / nodes)
+        else:
+            first = F.lit(1.0 / nodes) if run.restart is None else F.col(f"restart_{k}")
+            table = table.withColumn(f"rank_{k}", first)
+        states.append(_Progress(k, run, graph, mass))
+    for state in states:
+        state.table = table
+    return table, states
+
+
+def _result(graph: PreparedGraph, state: _Progress) -> PageRankResult:
+    spark, run, steps = graph.vertices.sparkSession, state.run, state.steps
+    ranks = state.table.select("id", F.col(f"rank_{state.number}").alias("rank"))
+    degrees = graph.vertices.select("id", "out_degree", F.col("in_pairs").alias("in_degree"))
+    rows = [tuple(step[f.name] for f in TRACE_SCHEMA) for step in steps]
+    return PageRankResult(
+        ranks=graph.decode(ranks),
+        trace=spark.createDataFrame(rows, TRACE_SCHEMA),
+        iterations=len(steps),
+        converged=run.iterations is not None or not steps or steps[-1]["l1"] <= run.tolerance,
+        num_vertices=graph.n,
+        num_dead_ends=graph.n_dead_ends,
+        vertex_table=graph.decode(ranks.join(degrees, "id")),
+        steps=steps,
+    )
 
 
-def _update(prep: PreparedGraph, ranks: DataFrame, beta: float, c: float) -> DataFrame:
-    """One synchronous update as a plan: ``(id, out_degree, hot, rank, _prev)``."""
-    spark = ranks.sparkSession
-    sql = UPDATE_SQL.replace("{hot_part}", HOT_PART_SQL if prep.hot is not None else "")
-    for key, view in prep.views.items():
-        sql = sql.replace(f"{{{key}}}", view)
-    return spark.sql(sql, args={"beta": float(beta), "c": float(c)}, ranks=ranks)
+def rank_together(graph: PreparedGraph, runs: list[RankRun], store: RunStore | None = None) -> list[PageRankResult]:
+    """Carry out several runs over one graph; each gives the ranks that it would give alone."""
+    if not graph.n:
+        empty = graph.vertices.withColumns({f"rank_{k}": F.lit(0.0) for k in range(len(runs))})
+        states = [_Progress(k, run, PreparedGraph(None, None, None, 1, 0, 0, 0), 0.0) for k, run in enumerate(runs)]
+        for state in states:
+            state.table = empty
+        return [_result(graph, state) for state in states]
+    store = store or RunStore(graph.vertices.sparkSession)
+    ranks, states = _start(graph, runs)
+    if found := store.resume(runs):
+        states[0].steps, ranks = found
+        # Which sources are hot depends on this run's partitions, not on those of the stopped one.
+        ranks = ranks.drop("hot").join(graph.vertices.select("id", "hot"), "id")
+        states[0].table, last = ranks, states[0].steps[-1]
+        states[0].source_mass, states[0].base = last["source_mass"], last["base"]
+    try:
+        while active := [s for s in states if not s.run.is_done(s.steps)]:
+            bases = [s.next_base() for s in active]
+            seen = Observation()
+            updated = _update(graph, ranks, active, [base for _, base in bases])
+            updated = updated.observe(seen, *[m for s in active for m in s.measures()])
+            ranks = store.save(updated.drop(*[f"prev_{s.number}" for s in active]))
+            for state, (retained, base) in zip(active, bases):
+                state.advance(seen.get, retained, base)
+                state.table = ranks
+            store.commit([s.steps[-1] for s in active], any(s.run.is_done(s.steps) for s in active))
+    except BaseException:
+        store.discard()
+        raise
+    return [_result(graph, state) for state in states]
 
 
 def pagerank(
@@ -453,6 +281,7 @@ def pagerank(
     distinct: bool = False,
     num_nodes: int | None = None,
     initial_ranks: DataFrame | None = None,
+    restart: DataFrame | None = None,
     state_dir: str | None = None,
     num_partitions: int | None = None,
     skew_threshold: int | None = None,
@@ -465,170 +294,29 @@ def pagerank(
     (0 returns the starting vector).  ``num_nodes`` may declare more vertices
     than the edges name; the surplus acts as unnamed isolated vertices.
     ``initial_ranks(id, rank)`` may replace the uniform start: missing vertices
-    get ``1/M`` and the vector is rescaled to sum to one.  With ``state_dir``
-    every update is written there and a rerun resumes after the last one.
-    ``prepared`` (from :func:`prepare_graph`) replaces ``edges`` and
-    ``distinct`` so several runs share one preparation; its owner releases it.
+    get ``1/M`` and the vector is rescaled to sum to one.  ``restart(id, rank)`` names the
+    vertices that free rank goes to, by their share, instead of to all; the run also starts
+    there.  If none of them is a vertex, all ranks are 0.
+
+    With ``state_dir`` every update is written there and a rerun resumes after the last one.
+    ``prepared`` (from :func:`prepare_graph`) replaces ``edges`` so that several runs share
+    one preparation; its owner releases it.
     """
-    tolerance = _check_params(damping, tolerance, iterations, max_iterations, dead_ends)
-    if prepared is not None and state_dir:
-        raise ValueError("a resumable run prepares its own graph; pass edges, not prepared")
-    spark = (prepared.vertices if prepared is not None else edges).sparkSession
-    store = _FolderStore(spark, state_dir) if state_dir else _RunStore(spark)
-    owned = prepared is None
-    if owned:
-        settings = {"damping": float(damping), "dead_ends": dead_ends, "distinct": distinct, "num_nodes": num_nodes}
-        store.check(edges, settings)
-    prep = prepared or prepare_graph(
-        edges,
-        distinct=distinct,
-        num_partitions=num_partitions,
-        skew_threshold=skew_threshold,
-        keep=store.keep_vertices,
-        keep_edges=store.keep_edges,
+    run = RankRun(
+        damping, tolerance, iterations, max_iterations, dead_ends, distinct, num_nodes, initial_ranks, restart
     )
+    if prepared is not None:
+        if state_dir:
+            raise ValueError("a resumable run prepares its own graph; pass edges, not prepared")
+        return rank_together(prepared, [run])[0]
+    options = dict(distinct=distinct, num_partitions=num_partitions, skew_threshold=skew_threshold)
+    store = None
+    if state_dir:
+        store = ResumableStore(edges.sparkSession, state_dir)
+        graph = store.open_graph(edges, run, options)
+    else:
+        graph = prepare_graph(edges, **options)
     try:
-        return _iterate(
-            prep, store, damping, tolerance, iterations, max_iterations, dead_ends, num_nodes, initial_ranks
-        )
-    except BaseException:
-        store.discard()
-        raise
+        return rank_together(graph, [run], store)[0]
     finally:
-        if owned:
-            prep.release()
-
-
-def _iterate(
-    prep: PreparedGraph,
-    store: _RunStore | _FolderStore,
-    damping: float,
-    tolerance: float | None,
-    iterations: int | None,
-    max_iterations: int,
-    dead_ends: str,
-    num_nodes: int | None,
-    initial_ranks: DataFrame | None,
-) -> PageRankResult:
-    """Update the ranks until the stop rule holds."""
-    spark, n = prep.vertices.sparkSession, prep.n
-    if num_nodes is not None and num_nodes < n:
-        raise ValueError(f"num_nodes={num_nodes} is below the {n} vertices of the graph")
-    total_nodes = num_nodes if num_nodes is not None else n
-    limit = iterations if iterations is not None else max_iterations
-    beta = float(damping)
-
-    if n == 0:
-        empty = prep.decode(prep.vertices.select("id", F.lit(0.0).alias("rank"))).limit(0)
-        return PageRankResult(
-            empty,
-            spark.createDataFrame([], TRACE_SCHEMA),
-            0,
-            True,
-            0,
-            0,
-            prep.decode(prep.vertices.select("id", F.lit(0.0).alias("rank"), "out_degree")).limit(0),
-        )
-
-    resumed = store.completed(total_nodes, n, limit)
-    trace_rows: list[dict] = []
-    if resumed is not None:
-        trace_rows, ranks = resumed
-        last = trace_rows[-1]
-        src_mass, c_prev = last["src_mass"], last["c"]
-        # Which sources are hot depends on this run's partitions, not on those of the stopped one.
-        ranks = ranks.select("id", "out_degree", "rank").join(prep.vertices.select("id", "hot"), "id")
-        ranks = ranks.select("id", "out_degree", "hot", "rank")
-    else:
-        if initial_ranks is None:
-            ranks = prep.vertices.withColumn("rank", F.lit(1.0 / total_nodes))
-            src_mass = prep.n_sources / total_nodes
-        else:
-            given = initial_ranks.select(F.col("id").alias("_sid"), F.col("rank").alias("_r"))
-            if prep.dictionary is not None:
-                given = given.join(
-                    prep.dictionary, F.col("_sid") == F.col("id")
-                ).select(F.col("vid").alias("_sid"), "_r")
-            start = prep.vertices.join(
-                given,
-                F.col("id") == F.col("_sid"),
-                "left",
-            ).select(
-                "id",
-                "out_degree",
-                "hot",
-                F.coalesce(
-                    F.when(~F.isnan("_r"), F.col("_r")), F.lit(1.0 / total_nodes)
-                ).alias("rank"),
-            )
-            start = start.checkpoint(eager=True)
-            sums = start.agg(
-                F.sum("rank").alias("t"),
-                F.sum(F.when(F.col("out_degree") > 0, F.col("rank"))).alias("s"),
-            ).first()
-            scale = 1.0 / sums["t"] if sums["t"] else 1.0
-            ranks = start.withColumn("rank", F.col("rank") * F.lit(scale))
-            src_mass = (sums["s"] or 0.0) * scale
-        c_prev = 1.0 / total_nodes
-
-    def done(rows):
-        if not rows:
-            return limit == 0
-        if iterations is not None:
-            return len(rows) >= iterations
-        return rows[-1]["l1"] <= tolerance or len(rows) >= max_iterations
-
-    while not done(trace_rows):
-        k = len(trace_rows) + 1
-        retained = beta * src_mass
-        if dead_ends == "redistribute":
-            c = (1.0 - retained) / total_nodes
-        else:
-            c = (1.0 - beta) / total_nodes
-        updated = _update(prep, ranks, beta, c).withColumns(
-            {"_c": F.lit(c), "_retained": F.lit(retained)}
-        )
-        obs = Observation(f"update_{k}")
-        updated = updated.observe(
-            obs,
-            F.coalesce(F.sum(F.abs(F.col("rank") - F.col("_prev"))), F.lit(0.0)).alias("l1"),
-            F.coalesce(F.sum(F.when(F.col("out_degree") > 0, F.col("rank"))), F.lit(0.0)).alias(
-                "src_mass"
-            ),
-            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias(
-                "dead_mass"
-            ),
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
-        )
-        saved = store.save(updated.select(*_STATE_COLUMNS), k)
-        m = obs.get
-        row = {
-            "iteration": k,
-            "l1": float(m["l1"]) + (total_nodes - n) * abs(c - c_prev),
-            "retained": retained,
-            "dead_end_mass": float(m["dead_mass"]),
-            "total": float(m["total"]),
-            "src_mass": float(m["src_mass"]),
-            "c": c,
-        }
-        trace_rows.append(row)
-        src_mass, c_prev = row["src_mass"], c
-        ranks = saved.select("id", "out_degree", "hot", "rank")
-
-    converged = True if iterations is not None else trace_rows[-1]["l1"] <= tolerance if trace_rows else True
-    trace = spark.createDataFrame(
-        [
-            (r["iteration"], r["l1"], r["retained"], r["dead_end_mass"], r["total"])
-            for r in trace_rows
-        ],
-        TRACE_SCHEMA,
-    )
-    return PageRankResult(
-        ranks=prep.decode(ranks.select("id", "rank")),
-        trace=trace,
-        iterations=len(trace_rows),
-        converged=converged,
-        num_vertices=n,
-        num_dead_ends=prep.n_dead_ends,
-        vertex_table=prep.decode(ranks.select("id", "rank", "out_degree")),
-    )
+        graph.release()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
@@ -46,10 +47,30 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """``path`` and its file system as Hadoop objects."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove ``path`` through its Hadoop file system; only for what the same run wrote."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    target, files = _file_system(spark, path)
+    files.delete(target, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    target, files = _file_system(spark, path)
+    return files.exists(target)
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a small record as one line of JSON, for jobs that keep track of their progress."""
+    target, files = _file_system(spark, path)
+    stream = files.create(target, True)
+    stream.write(bytearray(json.dumps(record, sort_keys=True) + "\n", "utf-8"))
+    stream.close()
 
 
 def table_path(folder: str, name: str) -> str:

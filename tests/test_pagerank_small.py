@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from linkrank import pagerank
-from linkrank.plans.pagerank import prepare_graph
+from linkrank import RankRun, pagerank, rank_together
+from linkrank.plans.prepared import prepare_graph
 from tests.conftest import edges_of
 
 CYCLE = [(2, 0), (0, 1), (1, 2)]
@@ -214,3 +214,70 @@ def test_edges_stay_cached_between_updates(spark):
     pagerank(prepared=graph, iterations=2)
     assert graph.normal.storageLevel.useMemory
     graph.release()
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_runs_together_equal_single_runs(spark, kind):
+    pairs = STAR + STAR[:9] + [(1, 2)] * 3
+    edges = edges_of(spark, pairs if kind == "long" else [(str(a), str(b)) for a, b in pairs], kind)
+    start = spark.createDataFrame([(pairs[0][0] if kind == "long" else "1", 1.0)], f"id {kind}, rank double")
+    settings = [
+        {"tolerance": 0.1},
+        {"distinct": True, "iterations": 2},
+        {"damping": 0.5, "dead_ends": "drop", "iterations": 5},
+        {"iterations": 0, "num_nodes": 99},
+        {"num_nodes": 99, "tolerance": 0.1, "distinct": True},
+        {"initial_ranks": start, "max_iterations": 3},
+        {"restart": start, "iterations": 3},
+    ]
+    graph = prepare_graph(edges, skew_threshold=10)
+    together = rank_together(graph, [RankRun(**s) for s in settings])
+    graph.release()
+    for setting, result in zip(settings, together):
+        alone = pagerank(edges, **setting)
+        assert (result.iterations, result.converged) == (alone.iterations, alone.converged)
+        approx(ranks_of(result), ranks_of(alone), tol=1e-14)
+
+
+def test_restart_ranks_equal_a_dense_solve(spark):
+    """All free rank goes back to two vertices, one of them three times as often."""
+    import numpy as np
+
+    n, shares = 6, np.array([0.75, 0, 0, 0.25, 0, 0])
+    edges = [(0, 1), (1, 2), (2, 0), (2, 3), (3, 4), (5, 0)]
+    walk = np.zeros((n, n))
+    for a, b in edges:
+        walk[b, a] = 1 / sum(a == c for c, _ in edges)
+    sources = np.isin(np.arange(n), [a for a, _ in edges])
+    free = np.outer(shares, 1 - 0.85 * sources)
+    values, vectors = np.linalg.eig(0.85 * walk + free)
+    exact = np.real(vectors[:, np.argmax(np.real(values))])
+    restart = spark.createDataFrame([(0, 3.0), (3, 1.0), (77, 5.0)], "id long, rank double")
+    result = pagerank(edges_of(spark, edges, "long"), restart=restart.where("id < 77"), tolerance=1e-4)
+    approx(ranks_of(result), list(exact / exact.sum()), tol=1e-3)
+    assert ranks_of(result)[5] == 0
+    none = pagerank(edges_of(spark, edges, "long"), restart=restart.where("id = 77"))
+    approx(ranks_of(none), [0.0] * n)
+
+
+@pytest.mark.parametrize("looser", [{"tolerance": 1e-2}, {"iterations": 3}, {"iterations": 12}, {"max_iterations": 2}])
+def test_a_looser_stop_rule_ends_where_a_fresh_run_does(spark, scratch, looser):
+    edges = edges_of(spark, MIXED, "long")
+    pagerank(edges, state_dir=f"{scratch}/state")
+    resumed, fresh = pagerank(edges, state_dir=f"{scratch}/state", **looser), pagerank(edges, **looser)
+    assert (resumed.iterations, resumed.converged) == (fresh.iterations, fresh.converged)
+    approx(ranks_of(resumed), ranks_of(fresh), tol=1e-15)
+
+
+def test_keeps_the_last_two_rank_tables(spark, scratch):
+    edges = edges_of(spark, STAR, "long")
+    result = pagerank(edges, iterations=6, state_dir=f"{scratch}/state")
+    assert len(os.listdir(f"{scratch}/state/ranks")) <= 3
+    assert result.ranks.count() == 39
+
+
+def test_refuses_other_starting_ranks(spark, scratch):
+    edges, start = edges_of(spark, STAR, "long"), spark.createDataFrame([(1, 0.5)], "id long, rank double")
+    pagerank(edges, iterations=1, state_dir=f"{scratch}/state", initial_ranks=start)
+    with pytest.raises(ValueError, match="another run"):
+        pagerank(edges, iterations=1, state_dir=f"{scratch}/state")
