@@ -59,6 +59,15 @@ def delete_path(spark: SparkSession, path: str) -> None:
     files.delete(target, True)
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that the same run wrote to a place that is still free."""
+    source, files = _file_system(spark, source)
+    target, _ = _file_system(spark, target)
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     target, files = _file_system(spark, path)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import is_blank, is_comment
 from linkrank.session import stored
 from linkrank.sources.edge_lines import classify_tab_lines, classify_whitespace_lines
 
@@ -79,6 +80,13 @@ def read_edges(
     return classified.where(is_edge).select("src", "dst")
 
 
+def loads_back(src: Column, dst: Column) -> Column:
+    """Whether the line ``src<TAB>dst`` reads as that edge, not as another, a comment or a bad line."""
+    line = F.concat_ws("\t", src, dst)
+    whole = ~(src.rlike("[\\t\\r\\n]") | dst.rlike("[\\t\\r\\n]"))
+    return whole & (src != "") & (dst != "") & ~is_blank(line) & ~is_comment(line)
+
+
 def edge_lines(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split edges into writable ``src<TAB>dst`` lines and unwritable edges.
 
