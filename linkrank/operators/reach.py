@@ -1,19 +1,21 @@
-"""Strongly connected components and reachability in directed graphs.
+"""Reachability, strongly connected components and distances in directed graphs.
 
-Everything here is built on one step: hand the smallest value on along edges until nothing
-changes.  Only vertices whose value just changed send it on, and each turn is written, so the
+Everything here is built on one step: hand values on along edges until nothing changes.  Only vertices whose value just changed send it on, and each turn is written, so the
 work of a turn follows the frontier and a lost executor costs one turn at most.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import distinct_edges, vertex_degrees
+from linkrank.operators.graph import distinct_edges, vertex_degrees, vertices
 from linkrank.operators.indexing import with_global_index
-from linkrank.session import delete_path, new_run_dir, stored
+from linkrank.session import repeat_step, stored
+
+#: Binary logarithm of a sketch's registers; each takes a byte, and 2 ** 12 keep errors near 1.6 %.
+SKETCH_BITS = 12
 
 
 def spread_smallest(values: DataFrame, edges: DataFrame, backward: bool = False) -> DataFrame:
@@ -22,26 +24,46 @@ def spread_smallest(values: DataFrame, edges: DataFrame, backward: bool = False)
     ``backward`` follows the edges from target to source.  Ends of ``edges`` that have no row in
     ``values`` take no part.
     """
-    spark, root, turn = values.sparkSession, new_run_dir(values.sparkSession, "reach"), 0
     start, end = ("dst", "src") if backward else ("src", "dst")
     along = edges.select(F.col(start).alias("_from"), F.col(end).alias("_to"))
-    changed, current = True, values.select("id", "value", F.lit(True).alias("new"))
-    while changed:
-        sent = current.where("new").join(along, F.col("id") == F.col("_from"))
-        nothing = F.lit(None).cast(values.schema["value"].dataType)
-        rows = current.select("id", "value", F.col("value").alias("before")).unionAll(
-            sent.select("_to", "value", nothing)
-        )
+    nothing = F.lit(None).cast(values.schema["value"].dataType)
+
+    def hand_on(table: DataFrame, turn: int) -> DataFrame:
+        sent = table.where("new").join(along, F.col("id") == F.col("_from")).select("_to", "value", nothing)
+        rows = table.select("id", "value", F.col("value").alias("before")).unionAll(sent)
         after = rows.groupBy("id").agg(F.min("value").alias("value"), F.max("before").alias("before"))
-        after = after.where("before is not null").select("id", "value", (F.col("value") < F.col("before")).alias("new"))
-        seen = Observation()
-        after.observe(seen, F.count_if("new").alias("changed")).write.parquet(f"{root}/{turn + 1}")
-        if turn:
-            delete_path(spark, f"{root}/{turn}")
-        turn += 1
-        current = spark.read.schema(after.schema).parquet(f"{root}/{turn}")
-        changed = seen.get["changed"]
-    return current.select("id", "value")
+        return after.where("before is not null").select("id", "value", (F.col("value") < F.col("before")).alias("new"))
+
+    return repeat_step(values.select("id", "value", F.lit(True).alias("new")), hand_on, "new").select("id", "value")
+
+
+def harmonic_centrality(edges: DataFrame) -> DataFrame:
+    """``(id, centrality)``: the sum of 1 / distance over all vertices that lead to the vertex.
+
+    Every vertex keeps a sketch of the set of vertices that reach it within so many steps.  A
+    turn merges the sketches of its sources into it, so its growth counts the vertices at that
+    distance.  The sketches are exact for small sets and off by some 2 % for large ones; their
+    size doesn't depend on the graph.  Only sketches that grew are sent on.
+    """
+    pairs = distinct_edges(edges).where("src <> dst").persist(StorageLevel.MEMORY_AND_DISK)
+    own = F.expr(f"hll_sketch_agg(id, {SKETCH_BITS})").alias("sketch")
+    start = vertices(edges).groupBy("id").agg(own)
+
+    def widen(table: DataFrame, turn: int) -> DataFrame:
+        sent = table.where("new").select(F.col("id").alias("src"), "sketch").join(pairs, "src")
+        nothing = [F.lit(None).cast(t) for t in ("long", "double")]
+        rows = table.select("id", "sketch", "n", "centrality").unionAll(sent.select("dst", "sketch", *nothing))
+        merged = rows.groupBy("id").agg(
+            F.expr("hll_union_agg(sketch)").alias("sketch"), F.max("n").alias("before"), F.max("centrality").alias("centrality")
+        )
+        counted = merged.withColumn("n", F.greatest("before", F.hll_sketch_estimate("sketch")))
+        grown = F.col("n") - F.col("before")
+        return counted.select("id", "sketch", "n", (F.col("centrality") + grown / turn).alias("centrality"), (grown > 0).alias("new"))
+
+    first = start.select("id", "sketch", F.lit(1).cast("long").alias("n"), F.lit(0.0).alias("centrality"), F.lit(True).alias("new"))
+    found = repeat_step(first, widen, "new").select("id", "centrality")
+    pairs.unpersist()
+    return found
 
 
 def _without_ends(edges: DataFrame) -> DataFrame:

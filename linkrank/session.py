@@ -6,8 +6,10 @@ import json
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -82,6 +84,24 @@ def write_record(spark: SparkSession, path: str, record: dict) -> None:
     stream.close()
 
 
+def repeat_step(start: DataFrame, step: Callable[[DataFrame, int], DataFrame], going: str) -> DataFrame:
+    """Apply ``step(table, turn)``, with turns from 1, until no row fulfils the condition ``going``.
+
+    Each turn's table is written to a folder of this run, which cuts the lineage, and the one
+    before it is removed.
+    """
+    spark, root, turn, left = start.sparkSession, new_run_dir(start.sparkSession, "turns"), 0, 1
+    table = start
+    while left:
+        turn += 1
+        after, seen = step(table, turn), Observation()
+        after.observe(seen, F.expr(f"count_if({going})").alias("left")).write.parquet(f"{root}/{turn}")
+        if turn > 1:
+            delete_path(spark, f"{root}/{turn - 1}")
+        table, left = spark.read.schema(after.schema).parquet(f"{root}/{turn}"), seen.get["left"]
+    return table
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<name>.parquet`` in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.operators.changes import normalized_op
+from linkrank.operators.changes import is_valid_change, normalized_op
 from linkrank.session import new_run_dir, table_path
 from linkrank.streaming.sinks import KeyedUpdateLog, run_available
 from linkrank.streaming.sources import read_table_stream
@@ -86,20 +86,14 @@ EDGE_STATE = T.StructType(
 )
 
 
-def _valid_change():
-    return normalized_op(F.col("op")).isin("add", "remove") & F.col("dst_url").isNotNull() & (
-        F.col("dst_url") != ""
-    )
-
-
 def stream_edge_state(changes: DataFrame, out_dir: str) -> DataFrame:
     """Edge state upserted by edge; a change wins only if (changed_at,
     change_id) is greater than the stored one, and redelivered change ids are
     dropped by streaming de-duplication."""
     spark = changes.sparkSession
-    _quarantine_stream(changes, out_dir, ~F.coalesce(_valid_change(), F.lit(False)))
+    _quarantine_stream(changes, out_dir, ~F.coalesce(is_valid_change(), F.lit(False)))
     state = (
-        changes.where(_valid_change())
+        changes.where(is_valid_change())
         .dropDuplicates(["change_id"])
         .groupBy(F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
         .agg(F.max(F.struct("changed_at", "change_id", normalized_op(F.col("op")).alias("op"))).alias("_w"))
@@ -217,7 +211,7 @@ CHANGE_COUNTS = T.StructType(
 def stream_hourly_change_counts(changes: DataFrame, out_dir: str) -> DataFrame:
     """Valid additions and removals per UTC hour of ``changed_at``."""
     counts = (
-        changes.where(_valid_change())
+        changes.where(is_valid_change())
         .dropDuplicates(["change_id"])
         .select(
             F.window("changed_at", HOUR).start.alias("window_start"),

@@ -1,10 +1,10 @@
-"""The bow-tie shape of graphs against plain reachability."""
+"""The bow-tie shape of graphs and distances in them against plain search."""
 
 import random
 
 import pytest
 
-from linkrank.operators.reach import bow_tie
+from linkrank.operators.reach import bow_tie, harmonic_centrality
 from tests.conftest import edges_of
 
 
@@ -48,3 +48,21 @@ def test_string_ids_and_empty_graph(spark):
     pairs = [("é", "z"), ("z", "é"), ("B", "a"), ("a", "B"), ("a", "Z "), ("Z ", "Z ")]
     assert {r.id: r.part for r in bow_tie(edges_of(spark, pairs)).collect()} == shape(pairs)
     assert bow_tie(edges_of(spark, [])).count() == 0
+
+
+def distances_to(pairs, goal):
+    found, todo = {goal: 0}, [goal]
+    for now in todo:
+        more = {a for a, b in pairs if b == now} - found.keys()
+        found |= dict.fromkeys(more, found[now] + 1)
+        todo += more
+    return found
+
+
+@pytest.mark.parametrize("pairs", [CHAIN, CIRCLES * 2, random_graph(4), [(i, 500 + i % 3) for i in range(400)] + [(500, 501), (501, 900)]])
+def test_centrality_equals_the_sum_over_distances(spark, pairs):
+    found = {r.id: r.centrality for r in harmonic_centrality(edges_of(spark, pairs, "long")).collect()}
+    assert found.keys() == {v for pair in pairs for v in pair}
+    for vertex, value in found.items():
+        exact = sum(1 / d for d in distances_to(pairs, vertex).values() if d)
+        assert value == pytest.approx(exact, rel=0.1) and (exact or value == 0)
