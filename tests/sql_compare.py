@@ -14,6 +14,7 @@ TABLES = [
     "link_changes",
     "rank_snapshots",
     "rank_runs",
+    "link_arrivals",
     "orders",
     "lineitem",
 ]
