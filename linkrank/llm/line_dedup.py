@@ -32,6 +32,7 @@ LEAST_FUZZY_WORDS = 8  # shorter lines only go for exact repeats
 LONG = 40  # from here on the bound grows with the length
 _WORDS_AN_EDIT = 20
 _MARK_WORDS = 6  # with the least of 8 neighbours, this finds every shared run of 13 words
+_SLICE = 4 << 20  # bytes of text that a task splits into words at a time
 _WHOLE = -1  # place of a variant that leaves nothing out
 
 
@@ -96,7 +97,7 @@ def _signed(values: list[int]) -> pa.Array:
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, most=_SLICE):
         doc, number, key = [], [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             for k, words in enumerate(_lines(text)):
@@ -110,7 +111,7 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of parts of the lines, of which near copies share at least one."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, most=_SLICE):
         parts, sizes, keys = [], [], {}
         for text in batch.column("text").to_pylist():
             for words in _lines(text):
@@ -138,7 +139,7 @@ def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches, most=_SLICE):
         rows = []
         for doc_id, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "wanted"))):
             lines = _lines(text)
@@ -161,7 +162,7 @@ def _emit_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _emit_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches, "words", _SLICE):
         lines = [w.split() for w in batch.column("words").to_pylist()]
         found = [marks(w) if len(w) >= LONG else ([], 0) for w in lines]
         row = pa.array(np.repeat(np.arange(len(found)), [len(m) for m, _ in found]))
@@ -172,7 +173,7 @@ def _emit_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches, "words", _SLICE):
         pairs = zip(batch.column("words").to_pylist(), batch.column("earlier").to_pylist())
         split = [(a.split(), b.split()) for a, b in pairs]
         near = [within_edits(a, b, most_edits(min(len(a), len(b)))) for a, b in split]

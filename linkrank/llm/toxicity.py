@@ -192,7 +192,7 @@ def reject_toxic(docs: DataFrame, chain: list[Link], *, category: int = -1, leas
     sent = docs.sparkSession.sparkContext.broadcast(chain)  # of fixed size
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=8 << 20):
             yield batch.filter(pa.array(predict_chain(sent.value, batch.column("text"))[:, category] < least))
 
     return docs.mapInArrow(keep, docs.schema)
