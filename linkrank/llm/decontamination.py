@@ -135,7 +135,7 @@ def _search_block(rows: DataFrame, items: list[tuple[int, str]], least_score: fl
     index = rows.sparkSession.sparkContext.broadcast(_Index(items))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=4 << 20):
             ids = _word_ids(batch.column("text").to_pylist(), index.value.vocabulary)
             found = list(index.value.search(ids, least_score))
             place, item, at, score = zip(*found) if found else ([], [], [], [])

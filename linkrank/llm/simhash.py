@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
+from linkrank.llm.tokens import text_slices
 from linkrank.session import new_run_dir, work_root
 
 SHARD = 16_384  # fingerprints that live in a shard, on average
@@ -150,7 +151,7 @@ def simhash_groups(docs: DataFrame, *, words: int = 3, radius: int = 3, seed: in
     work_root(docs.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, most=4 << 20):
             codes = [fingerprint(t, words, seed) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.int64())], ["doc_id", "code"])
 
