@@ -114,5 +114,3 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
             to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.take(pa.array(np.arange(at, to)))  # a copy: some text functions misread a slice
             at = to
-    # Python workers outlive their tasks, and Arrow would keep what it no longer uses.
-    pa.default_memory_pool().release_unused()
