@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 # A space beside other white space belongs to a longer run of white space.
 _RUNS_OF_WHITE = r"[\s\x0b\x{85}\x{1c}-\x{1f}\pZ] | [\s\x0b\x{85}\x{1c}-\x{1f}\pZ]"
 _PIECES_A_CALL = 20_000
+_WORDS_A_RUN = 200
 # Bound on the pieces whose ids a worker keeps (some 150 MB).
 _MOST_KNOWN = 1_000_000
 
@@ -28,11 +29,15 @@ _MOST_KNOWN = 1_000_000
 class _Vocabulary:
     """A tokenizer and the ids of the pieces that this Python worker met so far."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keeps_spaces: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Which ids begin with a space; byte-level vocabularies spell it so.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size() if keeps_spaces else 0, bool)
+        if keeps_spaces:
+            self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -49,14 +54,39 @@ class _Vocabulary:
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
         return ids, lengths
 
+    def encode_words(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Like :meth:`encode`, for pieces with one space, in front, and no white space at the end.
+
+        The library takes long texts at less cost than many short ones, so runs of words are
+        encoded as one text each and cut again in front of every id that begins with a space.
+        """
+        ids, lengths = [], []
+        for at in range(0, len(words), _PIECES_A_CALL):
+            batch = words[at : at + _PIECES_A_CALL]
+            runs = ["".join(batch[k : k + _WORDS_A_RUN]) for k in range(0, len(batch), _WORDS_A_RUN)]
+            found = np.concatenate(self.encode(runs)[0])
+            starts = np.flatnonzero(self.opens[found])
+            if len(starts) == len(batch):
+                ids.append(found)
+                lengths.append(np.diff(starts, append=len(found)))
+            else:  # an added token of the vocabulary took a space away
+                more_ids, more_lengths = self.encode(batch)
+                ids += more_ids
+                lengths += more_lengths
+        return ids, lengths
+
     def places(self, pieces: list[str]) -> np.ndarray:
         """Where ``lengths`` has each of the distinct ``pieces``; new ones are encoded first."""
         if len(self.known) > _MOST_KNOWN:
             self.forget()
-        new = [p for p in pieces if p not in self.known]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        ids, lengths = self.encode(new)
-        self.ids, self.lengths = np.concatenate([self.ids, *ids]), np.concatenate([self.lengths, *lengths])
+        new, words = [p for p in pieces if p not in self.known], []
+        if len(self.opens):
+            words = [p for p in new if p[:1] == " " and not p[-1].isspace()]
+            new = [p for p in new if p[:1] != " " or p[-1].isspace()]
+        self.known.update(zip(chain(words, new), range(len(self.known), len(self.known) + len(words) + len(new))))
+        (ids, lengths), (more_ids, more_lengths) = self.encode_words(words), self.encode(new)
+        self.ids = np.concatenate([self.ids, *ids, *more_ids])
+        self.lengths = np.concatenate([self.lengths, *lengths, *more_lengths])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
 
@@ -67,7 +97,9 @@ def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     """``values[s:s+n]`` of every start and length, one after the other."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
+    places = np.repeat(starts - ends + lengths, lengths)
+    places += np.arange(total)
+    return values[places]
 
 
 def encode_texts(path: str, texts: pa.Array, keeps_spaces: bool, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +109,7 @@ def encode_texts(path: str, texts: pa.Array, keeps_spaces: bool, end_id: int) ->
     into the word's token (byte-level vocabularies) or drops white space.
     A null text counts as empty.
     """
-    vocabulary = _load(path)
+    vocabulary = _load(path, keeps_spaces)
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     whole = np.zeros(len(texts), bool)
     if keeps_spaces:
@@ -86,7 +118,7 @@ def encode_texts(path: str, texts: pa.Array, keeps_spaces: bool, end_id: int) ->
     else:
         split = pc.split_pattern(texts, " ")
     pieces = split.flatten().dictionary_encode()
-    places = vocabulary.places(pieces.dictionary.to_pylist())
+    places = vocabulary.places(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
     # After the known pieces come the end of a text and the texts encoded as a whole.
     end = len(vocabulary.lengths)
     more_ids, more_lengths = vocabulary.encode([texts[int(i)].as_py() for i in np.flatnonzero(whole)])

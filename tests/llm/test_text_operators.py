@@ -73,6 +73,8 @@ def library_ids(name, text, end):
 @pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_ids_equal_those_of_whole_texts(name, spaces):
     texts = [*TEXTS.values(), " a", "a ", "a  b", "x\0y z", "a <|endoftext|> b", "don't 's"]
+    draw, parts = random.Random(7), [" ", "\n", "\t", "\u3000", "\x1c", "\0", "<|endoftext|>", "a", "'s", "é", "漢字", "12", "...", "\u0120"]
+    texts += ["".join(draw.choice(parts) + draw.choice(["", " "]) for _ in range(draw.randrange(9))) for _ in range(60)]
     ids, counts = tokens.encode_texts(vocabulary(name), pa.array(texts), spaces, 7)
     found = np.split(ids, np.cumsum(counts)[:-1])
     assert [x.tolist() for x in found] == [library_ids(name, t, 7) for t in texts]
