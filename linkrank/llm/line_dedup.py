@@ -1,7 +1,7 @@
 """Remove lines that repeat an earlier line, exactly or with a few words changed.
 
 Lines are compared as word sequences; an edit changes a word, puts one in or leaves one out.
-Lines of up to ``LONG`` words may differ by one edit, longer ones by one in 20 words.
+Lines of 5 words up to ``LONG`` may differ by one edit, longer ones by one in 20 words.
 
 Two lines are within one edit exactly when leaving out at most one word of each can make
 them equal.  So every short line gives the hashes of all its variants with one word left
@@ -25,14 +25,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.tokens import text_slices
+from linkrank.llm.tokens import gather_runs, text_slices
 from linkrank.session import new_run_dir, work_root
 
-LEAST_FUZZY_WORDS = 8  # shorter lines only go for exact repeats
+LEAST_FUZZY_WORDS = 5  # an edit may touch one word in five at most, so shorter lines allow none
 LONG = 40  # from here on the bound grows with the length
 _WORDS_AN_EDIT = 20
 _MARK_WORDS = 6  # with the least of 8 neighbours, this finds every shared run of 13 words
 _SLICE = 4 << 20  # bytes of text that a task splits into words at a time
+_WORDS_AT_ONCE = 100_000
+_BASE, _ODD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd numbers for hashes modulo 2 ** 64
 _WHOLE = -1  # place of a variant that leaves nothing out
 
 
@@ -40,16 +42,6 @@ def _lines(text: str | None) -> list[list[bytes]]:
     return [line.split() for line in (text or "").encode("utf-8", "surrogatepass").split(b"\n")]
 
 
-def _ends(words: list[bytes]) -> list[int]:
-    """Hashes of the line's beginning and end; lines within one edit share one of them."""
-    n, found = len(words), []
-    # The length is the same for lines of n and n + 1 words in at least one of two ways.
-    for size in {1 << (n // 2).bit_length() - 1, 1 << ((n - 1) // 2).bit_length() - 1}:
-        found.append(xxhash.xxh64_intdigest(b" ".join(words[:size]), 2 * size))
-        found.append(xxhash.xxh64_intdigest(b" ".join(words[-size:]), 2 * size + 1))
-    return found
-
-
 def variants(words: list[bytes]) -> list[int]:
     """Hash of the line itself, then of the line without each of its words."""
     line = b"".join(xxhash.xxh64_digest(w) for w in words)
@@ -70,12 +62,13 @@ def marks(words: list[bytes]) -> tuple[list[int], int]:
 
 def most_edits(n: int) -> int:
     """Edits by which a line of ``n`` words may differ from a longer or equally long one."""
-    return max(1, n // _WORDS_AN_EDIT)
+    return min(n // LEAST_FUZZY_WORDS, max(1, n // _WORDS_AN_EDIT))
 
 
 def within_edits(a: list, b: list, most: int) -> bool:
     """True if at most ``most`` words changed, put in or left out make ``a`` into ``b``."""
-    if abs(len(b) - len(a)) > most:
+    # An edit takes one word of ``a`` away at most.
+    if abs(len(b) - len(a)) > most or len(set(a).difference(b)) > most:
         return False
     # How far in ``a`` the lines can be matched when ``b`` is ahead by ``shift`` words.
     reached: dict[int, int] = {}
@@ -92,40 +85,109 @@ def within_edits(a: list, b: list, most: int) -> bool:
     return False
 
 
-def _signed(values: list[int]) -> pa.Array:
-    return pa.array(np.array(values, np.uint64).view(np.int64))
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base ** k`` for ``k`` below ``n``, modulo 2 ** 64."""
+    found = np.full(n, base, np.uint64)
+    found[:1] = 1
+    return np.cumprod(found, dtype=np.uint64)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_ODD)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    found = [np.empty(0, np.uint64)]
+    for at in range(0, len(starts), _WORDS_AT_ONCE):
+        start, size = starts[at : at + _WORDS_AT_ONCE], (ends - starts)[at : at + _WORDS_AT_ONCE]
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(first, size)
+        value = (data[place + np.repeat(start, size)] + np.uint64(1)) * _powers(_BASE, int(size.max()))[place]
+        found.append(_mixed(np.add.reduceat(value, first)))
+    return np.concatenate(found)
+
+
+class _LineTable:
+    """All lines with words of a column of texts, as arrays.
+
+    ``row`` and ``line`` say where a line stands, ``first`` and ``size`` which of the words are its own.
+    Words end at the white space of ``bytes.split``.
+    """
+
+    def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        blank = (data == 32) | ((data >= 9) & (data <= 13))
+        filled = np.diff(offsets) > 0
+        before, after = np.roll(blank, 1), np.roll(blank, -1)
+        before[offsets[:-1][filled]] = after[offsets[1:][filled] - 1] = True
+        starts, ends = np.flatnonzero(~blank & before), np.flatnonzero(~blank & after) + 1
+        breaks = np.flatnonzero(data == 10)
+        row = np.searchsorted(offsets, starts, "right") - 1
+        line = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets)[row]
+        new = np.ones(len(starts), bool)
+        new[1:] = (np.diff(row) != 0) | (np.diff(line) != 0)
+        self.first = np.flatnonzero(new)
+        self.size = np.diff(self.first, append=len(starts))
+        self.row, self.line = row[self.first], line[self.first].astype(np.int32)
+        weighted = _word_hashes(data, starts, ends) * _powers(_BASE, len(starts))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted, dtype=np.uint64)])
+        self._shifts = _powers(pow(_BASE, -1, 1 << 64), len(starts) + 1)
+        self.key = self.runs(self.first, self.size)
+
+    def runs(self, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """Hashes of runs of ``size`` words each; equal runs have equal hashes wherever they stand."""
+        return _mixed((self._sums[first + size] - self._sums[first]) * self._shifts[first])
+
+    def ends(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the beginnings and ends of lines, and whose they are; lines within one edit share one."""
+        first, size = self.first[of], self.size[of]
+        found = []
+        # The length is the same for lines of n and n + 1 words in at least one of two ways.
+        for half in (size // 2, (size - 1) // 2):
+            part = 1 << np.log2(half).astype(np.int64)
+            found += [self.runs(first, part), ~self.runs(first + size - part, part)]
+        return np.concatenate(found), np.tile(of, len(found))
+
+    def marks(self, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least hash around every run of words in lines, and whose it is."""
+        least = self.runs(np.arange(max(0, len(self._sums) - _MARK_WORDS)), _MARK_WORDS)
+        for step in (1, 2, 4):
+            least = np.minimum(least[:-step], least[step:])
+        places = self.size[of] - _MARK_WORDS - 6
+        owner = np.repeat(of, places)
+        found = gather_runs(least, self.first[of], places)
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+        return found[new], owner[new]
+
+
+def _signed(values: np.ndarray | list[int]) -> pa.Array:
+    return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, most=_SLICE):
-        doc, number, key = [], [], []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            for k, words in enumerate(_lines(text)):
-                if words:
-                    doc.append(doc_id)
-                    number.append(k)
-                    key.append(xxhash.xxh64_intdigest(b" ".join(words)))
-        columns = [pa.array(doc, pa.int64()), pa.array(number, pa.int32()), _signed(key)]
+        lines = _LineTable(batch.column("text"))
+        columns = [batch.column("doc_id").take(pa.array(lines.row)), pa.array(lines.line), _signed(lines.key)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key"])
 
 
 def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of parts of the lines, of which near copies share at least one."""
     for batch in text_slices(batches, most=_SLICE):
-        parts, sizes, keys = [], [], {}
-        for text in batch.column("text").to_pylist():
-            for words in _lines(text):
-                if len(words) < LEAST_FUZZY_WORDS or (key := xxhash.xxh64_intdigest(b" ".join(words))) in keys:
-                    continue
-                keys[key], before = None, len(parts)
-                if len(words) >= LONG:
-                    parts.extend(marks(words)[0])
-                # A line of LONG words can be one edit from a shorter one.
-                if len(words) <= LONG:
-                    parts.extend(_ends(words))
-                sizes.append(len(parts) - before)
-        of = np.repeat(np.array(list(keys), np.uint64), np.array(sizes, np.int64))
-        yield pa.RecordBatch.from_arrays([_signed(parts), _signed(of)], ["part", "key"])
+        lines = _LineTable(batch.column("text"))
+        once = np.sort(np.unique(lines.key, return_index=True)[1])
+        size = lines.size[once]
+        # A line of LONG words can be one edit from a shorter one.
+        parts, of = lines.ends(once[(size >= LEAST_FUZZY_WORDS) & (size <= LONG)])
+        more, of_more = lines.marks(once[size >= LONG])
+        keys = lines.key[np.concatenate([of, of_more])]
+        yield pa.RecordBatch.from_arrays([_signed(np.concatenate([parts, more])), _signed(keys)], ["part", "key"])
 
 
 def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -206,6 +206,41 @@ def test_edits_equal_a_full_table():
         assert [line_dedup.within_edits(a, b, k) for k in range(5)] == [row[-1] <= k for k in range(5)]
 
 
+def test_near_lines_of_all_lengths_equal_brute_force(spark):
+    draw, lines = random.Random(11), []
+    for number in range(120):
+        words = sentence(1000 + number, draw.choice([1, 2, 4, 5, 6, 7, 8, 12, 20, 38, 39, 40, 41, 59, 60, 85])).split()
+        lines.append(words)
+        for _ in range(3):  # copies with some words changed, left out or put in
+            copy = list(words)
+            for _ in range(draw.randrange(len(words) // 20 + 3)):
+                at = draw.randrange(len(copy) + 1)
+                copy[at : at + draw.randrange(2)] = draw.choice([[], ["other"], [draw.choice(WORDS)]])
+            lines.append(copy)
+    draw.shuffle(lines)
+
+    def repeats(a, b):
+        return a == b or line_dedup.within_edits(a, b, line_dedup.most_edits(min(len(a), len(b))))
+
+    gone = {(i // 4, i % 4) for i, a in enumerate(lines) if a and any(repeats(a, b) for b in lines[:i] if b)}
+    texts = [(i // 4, "\n".join("  ".join(x) for x in lines[i : i + 4])) for i in range(0, len(lines), 4)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string").repartition(3)).collect()
+    assert {(r.doc_id, n) for r in found for n in r.lines} == gone
+    assert len({len(lines[4 * d + n]) for d, n in gone}) > 15
+
+
+def test_lines_are_read_as_plain_splitting_would():
+    draw, keys = random.Random(1), {}
+    parts = ["a", "bb", "é", "漢", " ", "  ", "\n", "\t", "\r", "\x0b", "\x1c", "c d e f g", " x y z "]
+    for _ in range(200):
+        texts = [None, *("".join(draw.choice(parts) for _ in range(draw.randrange(30))) for _ in range(4)), ""]
+        table = line_dedup._LineTable(pa.array(texts, pa.string()))
+        wanted = [(i, n, w) for i, t in enumerate(texts) for n, w in enumerate(line_dedup._lines(t)) if w]
+        assert [(i, n, len(w)) for i, n, w in wanted] == list(zip(table.row.tolist(), table.line.tolist(), table.size.tolist()))
+        assert all(keys.setdefault(tuple(w), key) == key for (_, _, w), key in zip(wanted, table.key.tolist()))
+    assert len(set(keys.values())) == len(keys)
+
+
 def test_long_lines_may_differ_by_more_words(spark):
     def edited(line, *places):
         return " ".join("changed" if k in places else w for k, w in enumerate(line.split()))
