@@ -114,7 +114,7 @@ def pack_documents(
             windows = balanced_windows([len(p[2]) for p in group], capacity)
             return _piece_batch([[group[i] for i in members] for members in windows], ids_of)
 
-        for batch in text_slices(batches, most=8 << 20):
+        for batch in text_slices(batches, most=2 << 20):
             ids, lengths = encode_texts(tokenizer_path, batch.column(1), keeps_spaces, end_id)
             at, full = 0, []
             for doc_id, n in zip(batch.column(0).to_pylist(), lengths.tolist()):
