@@ -1,9 +1,8 @@
 """Remove passages that an earlier document already has, found by sorting suffixes.
 
-Suffixes are sorted by merging.  Two of them are compared by the hashes of their prefixes: a
-binary search finds how far they agree, so a comparison takes a logarithmic number of steps.
-Neighbours that agree over ``LENGTH`` bytes are checked byte by byte and then belong to the
-same passage; all but the earliest document lose it.
+Suffixes are sorted by eight bytes at a time, and only those that still agree with another
+one are sorted further.  Neighbours that agree over ``LENGTH`` bytes belong to the same
+passage; all but the earliest document lose it.
 
 Every string of ``LENGTH`` bytes is filed under the smallest hash of the short strings in it.
 Equal strings get the same key, and strings that begin next to each other mostly share one,
@@ -76,56 +75,29 @@ def slices_by_key(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[first[kept]], first[kept], last[kept]
 
 
-class _Prefixes:
-    """Hashes of all substrings of a text, to tell how far two suffixes agree."""
-
-    def __init__(self, text: np.ndarray):
-        power, inverse = (np.full(len(text) + 1, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 2**64)))
-        power[0] = inverse[0] = 1
-        self.text, self.scale, self.sums = text, np.cumprod(inverse), np.zeros(len(text) + 1, np.uint64)
-        np.cumsum((text.astype(np.uint64) + np.uint64(1)) * np.cumprod(power)[:-1], out=self.sums[1:])
-
-    def agreement(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the common prefix of the suffixes at ``a`` and ``b``, up to ``LENGTH``."""
-        found = np.zeros(len(a), np.int64)
-        for step in (32, 16, 8, 4, 2, 1):
-            longer = np.minimum(found + step, LENGTH)
-            same = (self.sums[a + longer] - self.sums[a]) * self.scale[a] == (self.sums[b + longer] - self.sums[b]) * self.scale[b]
-            found = np.where(same, longer, found)
-        return found
-
-    def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        """Whether the suffix at ``a`` sorts before that at ``b``; equal ones as ``or_equal`` says."""
-        n = self.agreement(a, b)
-        at = np.minimum(n, LENGTH - 1)
-        return np.where(n == LENGTH, or_equal, self.text[a + at] < self.text[b + at])
-
-
-def sort_suffixes(prefixes: _Prefixes, order: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Merge-sort the suffixes ``order`` within their groups; all merges of a round run at once."""
-    starts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-    sizes = np.diff(np.append(starts, len(order)))
-    active = np.repeat(sizes > 1, sizes)
-    rows = np.flatnonzero(active)
-    start, size = np.repeat(starts, sizes)[rows], np.repeat(sizes, sizes)[rows]
-    order, width = order.copy(), 1
-    while len(rows):
-        place = rows - start
-        block, right = place // width * width, place // width % 2 == 1
-        # The neighbouring run that each suffix merges with, and how many of it go before.
-        low = np.where(right, block - width, block + width)
-        low, high = np.minimum(low, size), np.minimum(low + width, size)
-        other, own = low.copy(), order[rows]
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
-            goes_before = prefixes.before(order[start[open_] + middle], own[open_], right[open_])
-            low[open_] = np.where(goes_before, middle + 1, low[open_])
-            high[open_] = np.where(goes_before, high[open_], middle)
-        order[start + np.where(right, block - width, block) + place - block + low - other] = own
+def sort_suffixes(text: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes by key and first ``LENGTH`` bytes, and which of them differ from the one before.
+
+    Eight bytes are compared at a time, and only suffixes that still agree with another one
+    go on to the next eight.
+    """
+    words, width = text.astype(np.uint64), 1
+    while width < 8:
+        words = words[:-width] << np.uint64(8 * width) | words[width:]
         width *= 2
-        more = size > width
-        rows, start, size = rows[more], start[more], size[more]
-    return order
+    order = np.lexsort((words[suffixes], keys))
+    key, word = keys[order], words[suffixes[order]]
+    new = np.ones(len(order), bool)
+    new[1:] = (key[1:] != key[:-1]) | (word[1:] != word[:-1])
+    rows = np.arange(len(order))
+    for depth in (*range(8, LENGTH - 8, 8), LENGTH - 8):
+        alone = new[rows] & np.append(new[rows[1:]], True)
+        rows = rows[~alone]
+        group, word = np.cumsum(new[rows]), words[suffixes[order[rows]] + depth]
+        moved = np.lexsort((word, group))
+        order[rows], word = order[rows[moved]], word[moved]
+        new[rows[1:]] |= word[1:] != word[:-1]
+    return order, new
 
 
 def repeated_starts(texts: list[bytes], keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,26 +111,7 @@ def repeated_starts(texts: list[bytes], keys: np.ndarray, docs: np.ndarray) -> t
     slice_of = np.repeat(np.arange(len(texts)), counts)
     place = np.arange(len(slice_of)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = np.repeat(np.cumsum(lengths) - lengths, counts) + place
-    # Suffixes with different first bytes are apart already; the rest of a group gets sorted.
-    lead = np.lib.stride_tricks.sliding_window_view(text, 8)[at].copy().view(">u8")[:, 0].astype(np.uint64)
-    order = np.lexsort((lead, keys[slice_of]))
-    key, lead = keys[slice_of][order], lead[order]
-    apart = np.concatenate([[True], (key[1:] != key[:-1]) | (lead[1:] != lead[:-1])])
-    prefixes = _Prefixes(text)
-    suffixes = at[order]
-    back = np.empty(len(text), np.int64)
-    back[at] = np.arange(len(at))
-    suffixes = sort_suffixes(prefixes, suffixes, np.cumsum(apart))
-    order = back[suffixes]
-    pairs = np.flatnonzero(~apart[1:])
-    a, b = suffixes[pairs], suffixes[pairs + 1]
-    alike = prefixes.agreement(a, b) == LENGTH
-    windows = np.lib.stride_tricks.sliding_window_view(text, LENGTH)
-    for k in range(0, len(a), 1 << 16):  # hashes may collide; bytes don't
-        part = slice(k, k + (1 << 16))
-        alike[part] &= (windows[a[part]] == windows[b[part]]).all(axis=1)
-    new = np.ones(len(order), bool)
-    new[pairs[alike] + 1] = False
+    order, new = sort_suffixes(text, at, keys[slice_of])
     firsts = np.flatnonzero(new)
     doc = docs[slice_of[order]]
     earliest = np.minimum.reduceat(doc, firsts)

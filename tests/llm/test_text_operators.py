@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -159,6 +160,19 @@ def test_passages_equal_brute_force(docs, nothing):
     assert suffix_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_many_near_copies_of_a_passage_sort_fast():
+    shared = sentence(5, 9)[:56].encode()
+    texts = [sentence(i % 5000, 5)[:20].encode() + shared + sentence(i % 70, 5)[:14].encode() for i in range(10_000)]
+    docs, earliest = np.arange(len(texts)) // 2, {}
+    starts = [(i, k, t[k : k + 50]) for i, t in enumerate(texts) for k in range(len(t) - 49)]
+    for i, _, window in starts:
+        earliest.setdefault(window, docs[i])
+    began = time.process_time()
+    found = suffix_dedup.repeated_starts(texts, np.zeros(len(texts), np.int64), docs)
+    assert time.process_time() - began < 4
+    assert list(zip(*(c.tolist() for c in found))) == [(i, k, bool(docs[i] > earliest[w])) for i, k, w in starts]
+
+
 def test_simhash_groups(docs, nothing, monkeypatch):
     codes = {i: simhash.fingerprint(t, 3, 42) for i, t in TEXTS.items()}
     near = lambda a, b: ((codes[a] ^ codes[b]) & (2**64 - 1)).bit_count() <= 3
