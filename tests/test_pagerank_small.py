@@ -5,6 +5,7 @@ import os
 import pytest
 
 from linkrank import RankRun, pagerank, rank_together
+from linkrank.plans import pagerank as ranking
 from linkrank.plans.prepared import prepare_graph
 from tests.conftest import edges_of
 
@@ -281,3 +282,16 @@ def test_refuses_other_starting_ranks(spark, scratch):
     pagerank(edges, iterations=1, state_dir=f"{scratch}/state", initial_ranks=start)
     with pytest.raises(ValueError, match="another run"):
         pagerank(edges, iterations=1, state_dir=f"{scratch}/state")
+
+
+def test_runs_that_differ_only_in_their_end_share_ranks(spark, monkeypatch):
+    graph, update, shared = prepare_graph(edges_of(spark, MIXED, "long")), ranking._update, []
+    settings = [{"iterations": 3}, {"tolerance": 1e-2}, {"iterations": 0}, {"iterations": 3, "damping": 0.5}]
+    alone = [pagerank(prepared=graph, **s) for s in settings]
+    monkeypatch.setattr(ranking, "_update", lambda *a: shared.append(len(a[2])) or update(*a))
+    together = rank_together(graph, [RankRun(**s) for s in settings])
+    graph.release()
+    assert shared[:3] == [2, 2, 2] and set(shared[3:]) == {1}
+    for a, b in zip(together, alone):
+        assert (a.iterations, a.converged, a.trace.count()) == (b.iterations, b.converged, b.iterations)
+        approx(ranks_of(a), ranks_of(b), 1e-12)
