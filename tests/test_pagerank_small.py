@@ -5,7 +5,7 @@ import os
 import pytest
 
 from linkrank import RankRun, pagerank, rank_together
-from linkrank.plans import pagerank as ranking
+from linkrank.plans import pagerank as ranking, prepared
 from linkrank.plans.prepared import prepare_graph
 from tests.conftest import edges_of
 
@@ -295,3 +295,20 @@ def test_runs_that_differ_only_in_their_end_share_ranks(spark, monkeypatch):
     for a, b in zip(together, alone):
         assert (a.iterations, a.converged, a.trace.count()) == (b.iterations, b.converged, b.iterations)
         approx(ranks_of(a), ranks_of(b), 1e-12)
+
+
+def test_a_share_goes_once_to_each_block(spark):
+    """However many links a hub has, an update sends its share once to each block of targets."""
+    graph = prepare_graph(edges_of(spark, [(1, k) for k in range(300)] + [(k, 1) for k in range(300)], "long"), num_partitions=3)
+    (sent,) = graph.normal.where("part = 'route'").selectExpr("sum(length(a)) / 4").first()
+    graph.release()
+    assert sent == 3 + 299
+
+
+def test_ids_with_one_hash_stay_apart(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    key = prepared._key
+    # Made up for the test: with the first seed, all ids share their key.
+    monkeypatch.setattr(prepared, "_key", lambda seed, c, encode: key(seed, c, encode) if seed else F.lit(7).cast("long"))
+    approx(ranks_of(pagerank(edges_of(spark, TRAP), damping=0.8, iterations=1)), [1 / 5, 7 / 15, 1 / 3])
