@@ -109,3 +109,18 @@ def test_requested_runs(spark, small, scratch):
     for r in runs:
         if r.run_id in valid and r.dead_ends == "redistribute" and r.num_nodes is None:
             assert totals[r.run_id] == pytest.approx(1.0, abs=1e-9)
+
+
+def test_surfers_do_not_carry_ids(spark):
+    """Long ids, made up for the test, are written with the links but not with every surfer."""
+    import os
+
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def written():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(root) for name in names)
+
+    ids, before = [f"{k:02d}" + "x" * 5000 for k in range(20)], written()
+    edges = spark.createDataFrame([(ids[k], ids[(k + step) % 20]) for k in range(20) for step in (1, 3)], "src string, dst string")
+    assert monte_carlo_ranks(edges, walks=100, damping=0.3).count() == 20
+    assert written() - before < 100 * 20 * 5000 / 4
