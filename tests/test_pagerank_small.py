@@ -312,3 +312,15 @@ def test_ids_with_one_hash_stay_apart(spark, monkeypatch):
     # Made up for the test: with the first seed, all ids share their key.
     monkeypatch.setattr(prepared, "_key", lambda seed, c, encode: key(seed, c, encode) if seed else F.lit(7).cast("long"))
     approx(ranks_of(pagerank(edges_of(spark, TRAP), damping=0.8, iterations=1)), [1 / 5, 7 / 15, 1 / 3])
+
+
+def test_several_updates_share_a_turn(spark, monkeypatch):
+    """Turns of 1, 2, 4 and 8 updates write four tables; a run that ends within a turn stops there."""
+    saved, save, edges = [], ranking.RunStore.save, edges_of(spark, MIXED, "long")
+    monkeypatch.setattr(ranking.RunStore, "save", lambda store, table: saved.append(1) or save(store, table))
+    result = pagerank(edges, iterations=15)
+    assert len(saved) == 4 and [s["iteration"] for s in result.steps] == list(range(1, 16))
+    tolerance = result.steps[8]["l1"] * 1.0001
+    early = pagerank(edges, tolerance=tolerance)
+    assert early.iterations == next(s["iteration"] for s in result.steps if s["l1"] <= tolerance)
+    approx(ranks_of(early), ranks_of(pagerank(edges, iterations=early.iterations)), tol=1e-15)
