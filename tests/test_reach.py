@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from linkrank.operators import reach
 from linkrank.operators.reach import bow_tie, harmonic_centrality
 from tests.conftest import edges_of
 
@@ -66,3 +67,16 @@ def test_centrality_equals_the_sum_over_distances(spark, pairs):
     for vertex, value in found.items():
         exact = sum(1 / d for d in distances_to(pairs, vertex).values() if d)
         assert value == pytest.approx(exact, rel=0.1) and (exact or value == 0)
+
+
+def test_sampled_distances_suffice_in_a_large_core(spark, monkeypatch):
+    draw, n = random.Random(5), 400
+    pairs = [(i, (i + 1) % n) for i in range(n)] + [(draw.randrange(n), draw.randrange(n)) for _ in range(3 * n)]
+    pairs += [(n + i, i) for i in range(20)] + [(i, 2 * n + i % 7) for i in range(60)]
+    monkeypatch.setattr(reach, "SAMPLE", 128)
+    monkeypatch.setattr(reach, "SKETCH_BITS", 4)  # too coarse for the core, exact for what lies around it
+    found = {r.id: r.centrality for r in harmonic_centrality(edges_of(spark, pairs, "long")).collect()}
+    assert found.keys() == {v for pair in pairs for v in pair}
+    for vertex in [*range(0, n, 9), *range(n, n + 20), *range(2 * n, 2 * n + 7)]:
+        exact = sum(1 / d for d in distances_to(pairs, vertex).values() if d)
+        assert found[vertex] == pytest.approx(exact, rel=0.1) and (exact or found[vertex] == 0)
