@@ -324,3 +324,25 @@ def test_several_updates_share_a_turn(spark, monkeypatch):
     early = pagerank(edges, tolerance=tolerance)
     assert early.iterations == next(s["iteration"] for s in result.steps if s["l1"] <= tolerance)
     approx(ranks_of(early), ranks_of(pagerank(edges, iterations=early.iterations)), tol=1e-15)
+
+
+@pytest.mark.parametrize("dead_ends", ["redistribute", "drop"])
+def test_runs_that_differ_in_damping_send_one_share(spark, monkeypatch, dead_ends):
+    graph, sent, update = prepare_graph(edges_of(spark, MIXED, "long")), [], ranking._update
+
+    def watch(graph, table, active, left):
+        sent.append(len(ranking._leaders([state.course for state in active])))
+        return update(graph, table, active, left)
+
+    monkeypatch.setattr(ranking, "_update", watch)
+    ends = [(0.0, 3), (0.5, 12), (0.85, 12), (0.95, 5)]
+    runs = [RankRun(damping=beta, iterations=k, dead_ends=dead_ends, num_nodes=7) for beta, k in ends]
+    together = rank_together(graph, runs)
+    assert set(sent) == {1}
+    for (beta, k), result in zip(ends, together):
+        ranks, out = dict.fromkeys({v for pair in MIXED for v in pair}, 1 / 7), [a for a, _ in MIXED]
+        for _ in range(k):
+            kept = beta * sum(ranks[v] for v in set(out)) if dead_ends == "redistribute" else beta
+            flow = {v: sum(ranks[a] / out.count(a) for a, b in MIXED if b == v) for v in ranks}
+            ranks = {v: beta * flow[v] + (1 - kept) / 7 for v in ranks}
+        approx(ranks_of(result), [ranks[v] for v in sorted(ranks)], 1e-13)
